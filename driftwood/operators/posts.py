@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions import documents as docs
+from driftwood.functions.timeparts import utc_day, utc_day_of_seconds, utc_hour
 from driftwood.operators.sequence import previous_in_key, running_sums, top_k
 
 # A micro-batch spans two seconds of broker time.
@@ -153,7 +154,7 @@ def batch_distinct_posts(decoded: DataFrame) -> DataFrame:
 
 def hourly_message_counts(decoded: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: all messages, ok messages, distinct ids of ok/no_author ones."""
-    hourly = decoded.withColumn("hour", F.date_trunc("hour", F.col("ts")))
+    hourly = decoded.withColumn("hour", utc_hour(F.col("ts")))
     countable_id = F.when(F.col("status").isin(docs.OK, docs.NO_AUTHOR), F.col("id"))
     return hourly.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -174,7 +175,7 @@ def author_activity(decoded: DataFrame) -> DataFrame:
 
 def hot_post_per_day(decoded: DataFrame) -> DataFrame:
     """The post id with the most ok/no_author messages on each UTC day (ties to the smaller id)."""
-    daily = scored(decoded).withColumn("day", F.to_date(F.col("ts")))
+    daily = scored(decoded).withColumn("day", utc_day(F.col("ts")))
     per_id = daily.groupBy("day", "id").agg(F.count(F.lit(1)).alias("messages"))
     # Highest count first, then smallest id: maximise (messages, -id).
     best = per_id.groupBy("day").agg(
@@ -244,7 +245,7 @@ def post_type_counts(state: DataFrame) -> DataFrame:
 
 
 def posts_created_per_day(state: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_seconds(F.col("time")))
+    day = utc_day_of_seconds(F.col("time"))
     return state.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("posts"))
 
 

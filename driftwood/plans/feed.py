@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.timeparts import utc_day
 from driftwood.operators import posts
 from driftwood.sources.tables import read_table
 
@@ -130,7 +131,7 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors of ok messages per UTC day, estimated with HyperLogLog++."""
     ok = posts.storable(decoded(spark, data_dir))
-    return ok.groupBy(F.to_date("ts").alias("day")).agg(
+    return ok.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("author", rsd=DISTINCT_RSD).cast("double").alias("authors")
     )
 
@@ -139,7 +140,7 @@ def approx_score_quantiles_daily(spark: SparkSession, data_dir: str) -> DataFram
     """Median, p90 and p99 of ok/no_author message scores per UTC day, from a quantile sketch."""
     rows = posts.scored(decoded(spark, data_dir))
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    daily = rows.groupBy(F.to_date("ts").alias("day")).agg(
+    daily = rows.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), q.alias("_q")
     )
     return daily.select(
@@ -156,7 +157,7 @@ def approx_heavy_ids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting (day, id) pairs is one partially-aggregated group-by, as cheap as a
     sketch here, so the shares are exact; a day's total comes from the same pass.
     """
-    rows = posts.scored(decoded(spark, data_dir)).withColumn("day", F.to_date("ts"))
+    rows = posts.scored(decoded(spark, data_dir)).withColumn("day", utc_day(F.col("ts")))
     per_id = rows.groupBy("day", "id").agg(F.count(F.lit(1)).alias("n"))
     per_day = per_id.groupBy("day").agg(F.sum("n").alias("day_total"))
     shares = per_id.join(per_day, "day").select(

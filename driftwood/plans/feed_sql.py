@@ -198,3 +198,17 @@ FROM decoded WHERE status = 'ok' GROUP BY 1
 MESSAGE_ARCHIVE_SQL = """
 SELECT seq, ts, CAST(ts AS DATE) AS day, key, value FROM feed_messages
 """
+
+# The posts table the ingest stream leaves behind: the latest ok message per id.
+POST_STREAM_INGEST_SQL = _WITH_STATE + "SELECT id, author, score FROM state"
+
+# The metrics table the ingest stream leaves behind, however often it was restarted.
+POST_STREAM_RESTART_SQL = _WITH_TOTALS + """
+SELECT batch_id, total, count, total / count AS avg_score FROM totals
+"""
+
+STREAM_HOURLY_STATUS_COUNTS_SQL = _WITH + """
+SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
+       status, count(*) AS messages
+FROM decoded GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.operators import lists
+from driftwood.sources.fetch import fetch_documents
 from driftwood.sources.tables import read_table
 
 SNAPSHOT_TABLE = "list_snapshots"
@@ -80,3 +81,13 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.poll_page_coverage(head_page_positions(spark, data_dir), items(spark, data_dir))
+
+
+def document_fetch(spark: SparkSession, data_dir: str, base: str = DEFAULT_ITEM_BASE,
+                   timeout: float = 10.0) -> DataFrame:
+    """Fetch every page position's item URL in parallel; each row gets a body or an error."""
+    urls = item_urls(spark, data_dir, base)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fetch_documents(
+        urls, "url", keep=("producer", "poll", "rank", "id"), partitions=partitions, timeout=timeout
+    )

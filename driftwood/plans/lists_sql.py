@@ -99,3 +99,9 @@ SELECT p.producer, p.poll, CAST(count(*) AS INTEGER) AS page_ids,
 FROM positions p LEFT JOIN (SELECT id FROM item_docs WHERE body IS NOT NULL) d ON p.id = d.id
 GROUP BY p.producer, p.poll
 """
+
+FEED_PUBLISH_JOB_SQL = _WITH + r"""
+SELECT p.producer, p.poll, p.rank, p.id, regexp_replace(d.body, '[\r\n]', '', 'g') AS value
+FROM positions p JOIN item_docs d ON p.id = d.id
+WHERE d.body IS NOT NULL
+"""

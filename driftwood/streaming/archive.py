@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.timeparts import utc_day
 from driftwood.sources.topic import read_topic_stream
 
 
 def start_archive(spark: SparkSession, topic_path: str, archive_dir: str, checkpoint: str,
                   files_per_batch: int | None = None, processing_time: str | None = None):
     stream = read_topic_stream(spark, topic_path, files_per_batch=files_per_batch)
-    dated = stream.withColumn("day", F.to_date("ts"))
+    dated = stream.withColumn("day", utc_day(F.col("ts")))
     writer = (
         dated.writeStream.format("parquet")
         .partitionBy("day")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.functions.timeparts import utc_hour
 from driftwood.operators.posts import decode_messages
 from driftwood.sources.topic import read_topic_stream
 
@@ -63,7 +64,7 @@ def hourly_status_counts(spark: SparkSession, topic_path: str, out_dir: str, che
     emitted = spark.read.parquet(out_dir).select("window_start", "window_end", "status", "messages")
     decoded = decode_messages(spark.read.parquet(topic_path))
     if watermark:
-        end = F.date_trunc("hour", F.col("ts")) + F.expr("INTERVAL 1 HOUR")
+        end = utc_hour(F.col("ts")) + F.expr("INTERVAL 1 HOUR")
         decoded = decoded.where(end > F.lit(watermark).cast("timestamp"))
     open_windows = _windowed_counts(decoded)
     return emitted.unionByName(open_windows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import support
 
-from driftwood.plans import feed_sql, lists, lists_sql, streams, items as item_plans
+from driftwood.plans import feed_sql, lists_sql, streams
 
 
 def _compare(df, con, sql):
@@ -15,7 +15,7 @@ def test_post_stream_ingest_matches_latest_state(spark):
     path = support.data_dir("sf0.01")
     df = streams.post_stream_ingest(spark, path)
     con = support.duck(path)
-    _compare(df, con, feed_sql._WITH_STATE + "SELECT id, author, score FROM state")
+    _compare(df, con, feed_sql.POST_STREAM_INGEST_SQL)
 
 
 def test_post_change_log_stream_matches_batch(spark):
@@ -33,19 +33,13 @@ def test_message_archive_round_trip(spark):
 def test_stream_hourly_status_counts(spark):
     path = support.data_dir("sf0.01")
     df = streams.stream_hourly_status_counts(spark, path)
-    sql = feed_sql._WITH + """
-    SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end,
-           status, count(*) AS messages FROM decoded GROUP BY ALL"""
-    _compare(df, support.duck(path), sql)
+    _compare(df, support.duck(path), feed_sql.STREAM_HOURLY_STATUS_COUNTS_SQL)
 
 
 def test_feed_publish_job(spark):
     path = support.data_dir("sf0.01")
     df = streams.feed_publish_job(spark, path)
-    sql = lists_sql._WITH + r"""
-    SELECT p.producer, p.poll, p.rank, p.id, regexp_replace(d.body, '[\r\n]', '', 'g') AS value
-    FROM positions p JOIN item_docs d ON p.id = d.id WHERE d.body IS NOT NULL"""
-    _compare(df, support.duck(path), sql)
+    _compare(df, support.duck(path), lists_sql.FEED_PUBLISH_JOB_SQL)
 
 
 def test_feed_end_to_end(spark):
