@@ -12,7 +12,7 @@ Everything here runs inside the JVM: the text is parsed once into a VARIANT
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Decode statuses, in the order they are tested.
@@ -64,70 +64,69 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(doc: Column) -> Column:
-    return F.schema_of_variant(doc).startswith("OBJECT<")
+def starts_as_object(text: Column) -> Column:
+    """For text already known to be valid JSON: whether it is an object (first non-blank is ``{``)."""
+    return text.rlike(r"^[ \t\n\r]*\{")
 
 
-def _absent_or_null(value: Column) -> Column:
-    return value.isNull() | (_kind(value) == "VOID")
+def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
+    """Add ``status`` and the nine typed post fields, decoding ``text_col`` once.
 
-
-def string_ok(value: Column) -> Column:
-    return _absent_or_null(value) | (_kind(value) == "STRING")
-
-
-def long_ok(value: Column) -> Column:
-    # Every JSON integer that fits 64 bits reports as BIGINT; larger ones are DECIMAL.
-    return _absent_or_null(value) | (_kind(value) == "BIGINT")
-
-
-def int_ok(value: Column) -> Column:
-    as_long = F.try_variant_get(value, "$", "bigint")
-    return _absent_or_null(value) | (
-        (_kind(value) == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX)
+    The work is staged so each step is computed once per row: parse the text to a
+    VARIANT, pull the nine field VARIANTs out of it, read each field's JSON type,
+    then derive the status and the typed values from those columns.
+    """
+    text = F.col(text_col)
+    names = list(POST_FIELD_TYPES)
+    parsed = df.withColumn("_doc", parse_document(text))
+    fields = parsed.select(
+        "*", *[field(F.col("_doc"), n).alias(f"_v_{n}") for n in names]
     )
-
-
-def int_array_ok(value: Column) -> Column:
-    kind = _kind(value)
-    elems = F.try_variant_get(value, "$", "array<bigint>")
-    in_range = F.forall(elems, lambda x: x.isNull() | x.between(_INT_MIN, _INT_MAX))
-    return _absent_or_null(value) | (
-        kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>") & in_range
+    kinds = fields.select("*", *[_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names])
+
+    def absent(n: str) -> Column:
+        return F.col(f"_v_{n}").isNull() | (F.col(f"_k_{n}") == "VOID")
+
+    def in_int_range(value: Column) -> Column:
+        return value.between(_INT_MIN, _INT_MAX)
+
+    checks = [absent(n) | (F.col(f"_k_{n}") == "STRING") for n in STRING_FIELDS]
+    checks += [absent(n) | (F.col(f"_k_{n}") == "BIGINT") for n in LONG_FIELDS]
+    checks += [
+        absent(n)
+        | ((F.col(f"_k_{n}") == "BIGINT")
+           & in_int_range(F.try_variant_get(F.col(f"_v_{n}"), "$", "bigint")))
+        for n in INT_FIELDS
+    ]
+    kid_values = F.try_variant_get(F.col("_v_kids"), "$", "array<bigint>")
+    checks.append(
+        absent("kids")
+        | (F.col("_k_kids").isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+           & F.forall(kid_values, lambda x: x.isNull() | in_int_range(x)))
     )
-
-
-def post_fields_ok(doc: Column) -> Column:
-    """True when every known field is absent, null or of its declared JSON type."""
-    checks = [string_ok(field(doc, f)) for f in STRING_FIELDS]
-    checks += [long_ok(field(doc, f)) for f in LONG_FIELDS]
-    checks += [int_ok(field(doc, f)) for f in INT_FIELDS]
-    checks.append(int_array_ok(field(doc, "kids")))
-    result = checks[0]
+    fields_ok = checks[0]
     for check in checks[1:]:
-        result = result & check
-    return result
+        fields_ok = fields_ok & check
 
-
-def post_status(text: Column, doc: Column) -> Column:
-    """Decode status of a message payload: ok, no_author, malformed or null_doc."""
-    by = field(doc, "by")
-    return (
+    status = (
         F.when(is_blank_or_null_text(text), F.lit(NULL_DOC))
-        .when(doc.isNull() | ~is_object(doc), F.lit(MALFORMED))
-        .when(~post_fields_ok(doc), F.lit(MALFORMED))
-        .when(_absent_or_null(by), F.lit(NO_AUTHOR))
+        .when(F.col("_doc").isNull() | ~starts_as_object(text), F.lit(MALFORMED))
+        .when(~fields_ok, F.lit(MALFORMED))
+        .when(absent("by"), F.lit(NO_AUTHOR))
         .otherwise(F.lit(OK))
     )
-
-
-def post_value(doc: Column, name: str) -> Column:
-    """Typed value of a post field; absent or null numbers read as 0, strings and kids stay NULL."""
-    sql_type = POST_FIELD_TYPES[name]
-    value = F.try_variant_get(doc, f"$.{name}", sql_type)
-    if name in LONG_FIELDS or name in INT_FIELDS:
-        value = F.coalesce(value, F.lit(0).cast(sql_type))
-    return value
+    with_status = kinds.withColumn("status", status)
+    usable = F.col("status").isin(OK, NO_AUTHOR)
+
+    def value(n: str) -> Column:
+        typed = F.try_variant_get(F.col(f"_v_{n}"), "$", POST_FIELD_TYPES[n])
+        if n in LONG_FIELDS or n in INT_FIELDS:
+            typed = F.coalesce(typed, F.lit(0).cast(POST_FIELD_TYPES[n]))
+        return F.when(usable, typed)
+
+    out = with_status.select("*", *[value(n).alias(f"_out_{n}") for n in names])
+    helper = ["_doc", *[f"_v_{n}" for n in names], *[f"_k_{n}" for n in names]]
+    return out.drop(*helper)
 
 
 def strip_line_breaks(text: Column) -> Column:

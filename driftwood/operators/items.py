@@ -40,8 +40,8 @@ def parse_items(items: DataFrame) -> DataFrame:
     edges); parent is an integer ``parent`` field or NULL.
     """
     doc = F.try_parse_json(F.col("body"))
-    with_doc = items.select("id", doc.alias("_doc"))
-    objects = with_doc.where(docs.is_object(F.col("_doc")))
+    with_doc = items.select("id", "body", doc.alias("_doc"))
+    objects = with_doc.where(F.col("_doc").isNotNull() & docs.starts_as_object(F.col("body")))
     deleted = F.to_json(F.variant_get(F.col("_doc"), "$.deleted", "variant")) == F.lit("true")
     return objects.select(
         "id",

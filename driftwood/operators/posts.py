@@ -28,10 +28,8 @@ SEQ_CHUNK = 1_000_000
 # Micro-batches summed together when computing running totals (one day).
 BATCH_CHUNK = 86_400 // BATCH_SECONDS
 
-DECODED_COLUMNS = (
-    "seq", "ts", "batch_id", "status", "id", "author", "descendants", "kids",
-    "score", "time", "title", "type", "url",
-)
+# Decoded post fields in output order (``by`` is renamed ``author``).
+DECODED_FIELD_ORDER = ("id", "by", "descendants", "kids", "score", "time", "title", "type", "url")
 
 
 def micro_batch_id(ts: Column) -> Column:
@@ -45,29 +43,19 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ok and no_author rows carry the decoded values (absent numbers 0, absent
     strings and kids NULL); null_doc and malformed rows carry NULL fields.
     """
-    parsed = messages.withColumn("_doc", docs.parse_document(F.col("value")))
-    status = parsed.withColumn("status", docs.post_status(F.col("value"), F.col("_doc")))
-    usable = F.col("status").isin(docs.OK, docs.NO_AUTHOR)
-
-    def decoded(name: str) -> Column:
-        return F.when(usable, docs.post_value(F.col("_doc"), name))
-
-    return status.select(
-        "seq",
-        "ts",
+    decoded = docs.decode_post_columns(messages, "value")
+    out = {"by": "author"}
+    row = F.struct(
+        F.col("seq"),
+        F.col("ts"),
         micro_batch_id(F.col("ts")).alias("batch_id"),
-        "status",
-        decoded("id").alias("id"),
-        decoded("by").alias("author"),
-        decoded("descendants").alias("descendants"),
-        decoded("kids").alias("kids"),
-        decoded("score").alias("score"),
-        decoded("time").alias("time"),
-        decoded("title").alias("title"),
-        decoded("type").alias("type"),
-        decoded("url").alias("url"),
-        *keep,
+        F.col("status"),
+        *[F.col(f"_out_{n}").alias(out.get(n, n)) for n in DECODED_FIELD_ORDER],
+        *[F.col(k) for k in keep],
     )
+    # Emitting the decoded row through a generator keeps later filters on status or
+    # fields above it: pushed below, each reference would re-parse the payload.
+    return decoded.select(F.inline(F.array(row)))
 
 
 def scored(decoded: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ HEAVY_SHARE = 0.01
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TOPIC_TABLE)
+    return read_table(spark, data_dir, TOPIC_TABLE, spread=True)
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ ITEM_TABLE = "item_docs"
 
 
 def item_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, ITEM_TABLE)
+    return read_table(spark, data_dir, ITEM_TABLE, spread=True)
 
 
 def parsed_items(spark: SparkSession, data_dir: str) -> DataFrame:

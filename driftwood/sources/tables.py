@@ -11,11 +11,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def table_schema(spark: SparkSession, data_dir: str, name: str):
-    """Schema of a table, read from the Parquet footer only (no data is scanned)."""
-    return read_table(spark, data_dir, name).schema
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
+
+    ``spread=True`` is for tables whose rows need heavy per-row work (JSON
+    decoding): when the scan yields fewer splits than the cluster has cores, as
+    with one large row group, the rows are spread round-robin over all cores
+    first. A large input already has enough splits and is left as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        df = spread_partitions(df)
+    return df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over ``defaultParallelism`` tasks when the input has fewer splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
