@@ -35,22 +35,35 @@ def string_to_bytes(value: Column) -> Column:
     return F.encode(value, "UTF-8")
 
 
+def _unsigned_word(hex_digits: Column) -> Column:
+    """Unsigned value of 8 hex digits (one 4-byte word); never overflows a bigint."""
+    return F.conv(hex_digits, 16, 10).cast("bigint")
+
+
+def _signed_word(hex_digits: Column) -> Column:
+    word = _unsigned_word(hex_digits)
+    return F.when(word >= F.lit(2**31), word - F.lit(2**32)).otherwise(word)
+
+
 def bytes_to_long(value: Column) -> Column:
-    """Signed big-endian reading of a byte string of up to 8 bytes."""
-    return F.conv(F.hex(value), 16, -10).cast("bigint")
+    """Signed big-endian reading of exactly 8 bytes; NULL for any other length.
+
+    Read as two 4-byte words so no intermediate value leaves the bigint range.
+    """
+    digits = F.hex(value)
+    high = _signed_word(F.substring(digits, 1, 8))
+    low = _unsigned_word(F.substring(digits, 9, 8))
+    return F.when(F.octet_length(value) == 8, high * F.lit(2**32) + low)
 
 
 def bytes_to_int(value: Column) -> Column:
     """Signed big-endian reading of exactly 4 bytes; NULL for any other length."""
-    unsigned = F.conv(F.hex(value), 16, 10).cast("bigint")
-    signed = F.when(unsigned >= F.lit(2**31), unsigned - F.lit(2**32)).otherwise(unsigned)
-    return F.when(F.octet_length(value) == 4, signed.cast("int"))
+    return F.when(F.octet_length(value) == 4, _signed_word(F.substring(F.hex(value), 1, 8)).cast("int"))
 
 
 def bytes_to_double(value: Column) -> Column:
     """IEEE-754 double from exactly 8 big-endian bytes; NULL for any other length."""
-    bits = bytes_to_long(value)
-    as_double = F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bits)
+    as_double = F.reflect(F.lit("java.lang.Double"), F.lit("longBitsToDouble"), bytes_to_long(value))
     return F.when(F.octet_length(value) == 8, as_double.cast("double"))
 
 
