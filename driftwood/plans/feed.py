@@ -8,11 +8,14 @@ the columns each query needs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.functions.timeparts import utc_day
 from driftwood.operators import posts
+from driftwood.session import run_folder
 from driftwood.sources.tables import read_table
 
 TOPIC_TABLE = "feed_messages"
@@ -60,8 +63,12 @@ def post_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_posts(spark, data_dir)
 
 
-def post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posts.post_rejects(posts.decode_messages(messages(spark, data_dir), keep=("value",)))
+def post_rejects(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Malformed and author-less messages, written to their own rejects table and read back."""
+    rejects = posts.post_rejects(posts.decode_messages(messages(spark, data_dir), keep=("value",)))
+    target = rejects_dir or os.path.join(run_folder(spark, "post_rejects"), "rejects")
+    rejects.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def batch_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,12 @@ def feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.posts()
 
 
+def running_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative average after each 2-second batch, from the ingest stream's metrics table."""
+    store = ingest_topic(spark, table_path(data_dir, TOPIC_TABLE), "running_avg_score")
+    return running_avg_from_store(store)
+
+
 def running_avg_from_store(store: PostStore) -> DataFrame:
     """Cumulative average after each 2-second batch, from the stream's metrics table.
 

@@ -51,3 +51,9 @@ def test_feed_end_to_end(spark):
     msgs = published.select(F.lit(0).cast("long").alias("seq"), F.current_timestamp().alias("ts"), "value")
     expected = post_ops.storable(post_ops.decode_messages(msgs)).select("id", "author", "score").distinct()
     support.assert_same_rows(support.spark_rows(df), support.spark_rows(expected, df.columns))
+
+
+def test_running_avg_from_stream_store(spark):
+    path = support.data_dir("odd")
+    df = streams.running_avg_score(spark, path)
+    _compare(df, support.duck(path), feed_sql.RUNNING_AVG_SCORE_SQL)
