@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions import documents as docs
+from driftwood.operators.barrier import evaluate_once
 
 # Rounds between checkpoints of an iterative walk.
 CHECKPOINT_EVERY = 1
@@ -39,20 +40,21 @@ def parse_items(items: DataFrame) -> DataFrame:
     kids are the integer elements of an array ``kids`` (anything else gives no
     edges); parent is an integer ``parent`` field or NULL.
     """
-    doc = F.try_parse_json(F.col("body"))
-    with_doc = items.select("id", "body", doc.alias("_doc"))
-    objects = with_doc.where(F.col("_doc").isNotNull() & docs.starts_as_object(F.col("body")))
-    deleted = F.to_json(F.variant_get(F.col("_doc"), "$.deleted", "variant")) == F.lit("true")
-    return objects.select(
+    with_doc = items.select("id", "body", F.try_parse_json(F.col("body")).alias("_doc"))
+    doc = F.col("_doc")
+    deleted = F.to_json(F.variant_get(doc, "$.deleted", "variant")) == F.lit("true")
+    fields = with_doc.select(
         "id",
-        F.try_variant_get(F.col("_doc"), "$.type", "string").alias("type"),
+        (doc.isNotNull() & docs.starts_as_object(F.col("body"))).alias("_is_item"),
+        F.try_variant_get(doc, "$.type", "string").alias("type"),
         F.coalesce(deleted, F.lit(False)).alias("deleted"),
-        F.try_variant_get(F.col("_doc"), "$.parent", "bigint").alias("parent"),
-        F.try_variant_get(F.col("_doc"), "$.kids", "array<bigint>").alias("kids"),
-        F.coalesce(
-            F.try_variant_get(F.col("_doc"), "$.descendants", "bigint"), F.lit(0).cast("bigint")
-        ).alias("descendants"),
+        F.try_variant_get(doc, "$.parent", "bigint").alias("parent"),
+        F.try_variant_get(doc, "$.kids", "array<bigint>").alias("kids"),
+        F.coalesce(F.try_variant_get(doc, "$.descendants", "bigint"), F.lit(0).cast("bigint")).alias(
+            "descendants"
+        ),
     )
+    return evaluate_once(fields).where(F.col("_is_item")).drop("_is_item")
 
 
 def item_type_counts(parsed: DataFrame) -> DataFrame:
@@ -68,6 +70,13 @@ def kid_edges(parsed: DataFrame) -> DataFrame:
     return edges.where(F.col("dst").isNotNull()).distinct()
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _cut(df: DataFrame, round_no: int) -> DataFrame:
     if round_no % CHECKPOINT_EVERY == 0:
         return df.checkpoint(eager=True)
@@ -82,13 +91,18 @@ def thread_sizes(parsed: DataFrame) -> DataFrame:
     before, so cycles and shared kids are counted once. The loop ends when a round
     adds nothing; its length is the depth of the deepest tree.
     """
-    edges = kid_edges(parsed)
+    # Every round joins the edge list; it is derived from the parsed documents once.
+    edges = _cut(kid_edges(parsed), 0)
     stories = parsed.where(F.col("type") == "story").select(F.col("id").alias("story_id"))
-    seen = _cut(stories.select("story_id", F.col("story_id").alias("node"), F.lit(0).alias("depth")), 0)
-    frontier = seen
+    start = _cut(stories.select("story_id", F.col("story_id").alias("node"), F.lit(0).alias("depth")), 0)
+    # The visited set is the union of every round's checkpointed frontier, so its
+    # lineage stays one scan per round without being rewritten each round.
+    layers = [start]
+    frontier = start
     round_no = 0
     while True:
         round_no += 1
+        seen = _union(layers)
         step = (
             frontier.join(edges, frontier["node"] == edges["src"], "inner")
             .select("story_id", F.col("dst").alias("node"))
@@ -98,8 +112,9 @@ def thread_sizes(parsed: DataFrame) -> DataFrame:
         fresh = _cut(fresh.withColumn("depth", F.lit(round_no)), round_no)
         if fresh.isEmpty():
             break
-        seen = _cut(seen.unionByName(fresh), round_no)
+        layers.append(fresh)
         frontier = fresh
+    seen = _union(layers)
     reached = seen.where(F.col("depth") > 0).groupBy("story_id").agg(
         F.count(F.lit(1)).alias("thread_size"), F.max("depth").alias("max_depth")
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.operators.barrier import evaluate_once
 from driftwood.operators.sequence import previous_in_key
 
 PAGE_SIZE = 100
@@ -51,7 +52,7 @@ def distinct_polls(snapshots: DataFrame) -> DataFrame:
 
 def parsed_polls(snapshots: DataFrame) -> DataFrame:
     """Distinct polls with ``ids`` (NULL when invalid) and ``n`` (the list length)."""
-    polls = distinct_polls(snapshots).withColumn("ids", parse_id_list(F.col("body")))
+    polls = evaluate_once(distinct_polls(snapshots).withColumn("ids", parse_id_list(F.col("body"))))
     return polls.withColumn("n", F.size("ids"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions import documents as docs
 from driftwood.functions.timeparts import utc_day, utc_day_of_seconds, utc_hour
+from driftwood.operators.barrier import evaluate_once
 from driftwood.operators.sequence import previous_in_key, running_sums, top_k
 
 # A micro-batch spans two seconds of broker time.
@@ -45,17 +46,16 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     decoded = docs.decode_post_columns(messages, "value")
     out = {"by": "author"}
-    row = F.struct(
-        F.col("seq"),
-        F.col("ts"),
-        micro_batch_id(F.col("ts")).alias("batch_id"),
-        F.col("status"),
-        *[F.col(f"_out_{n}").alias(out.get(n, n)) for n in DECODED_FIELD_ORDER],
-        *[F.col(k) for k in keep],
+    return evaluate_once(
+        decoded.select(
+            F.col("seq"),
+            F.col("ts"),
+            micro_batch_id(F.col("ts")).alias("batch_id"),
+            F.col("status"),
+            *[F.col(f"_out_{n}").alias(out.get(n, n)) for n in DECODED_FIELD_ORDER],
+            *[F.col(k) for k in keep],
+        )
     )
-    # Emitting the decoded row through a generator keeps later filters on status or
-    # fields above it: pushed below, each reference would re-parse the payload.
-    return decoded.select(F.inline(F.array(row)))
 
 
 def scored(decoded: DataFrame) -> DataFrame:

@@ -34,6 +34,19 @@ SNAPSHOT_SCHEMA = StructType(
 )
 MAX_PAGE = 1024
 NO_DOCUMENT = "no_document"
+# Up to this many distinct ids per micro-batch, the item lookup pushes the ids into
+# the item scan as an IN filter, so Parquet skips row groups whose id range holds
+# none of them; above it the lookup is a plain join.
+LOOKUP_IN_LIMIT = 10_000
+
+
+def _documents_for(positions: DataFrame, items: DataFrame) -> DataFrame:
+    """Non-null item documents, narrowed to the ids on this batch's pages when they are few."""
+    docs = items.where(F.col("body").isNotNull()).select("id", "body")
+    wanted = positions.select("id").distinct().limit(LOOKUP_IN_LIMIT + 1).collect()
+    if len(wanted) <= LOOKUP_IN_LIMIT:
+        return docs.where(F.col("id").isin([r.id for r in wanted]))
+    return docs
 
 
 def page_messages(polls: DataFrame, items: DataFrame, wrap: str = "head",
@@ -45,7 +58,7 @@ def page_messages(polls: DataFrame, items: DataFrame, wrap: str = "head",
     valid = parsed.where(F.col("ids").isNotNull())
     bounds = lists.page_bounds(valid, wrap, page_size).select("producer", "poll", "page_start")
     positions = lists.page_positions(valid, wrap, page_size).join(bounds, ["producer", "poll"])
-    docs = items.where(F.col("body").isNotNull()).select("id", F.col("body"))
+    docs = _documents_for(positions, items)
     joined = positions.join(docs, "id", "left")
     seq = F.unix_micros("ts") * F.lit(MAX_PAGE) + (F.col("rank") - F.col("page_start"))
     messages = joined.where(F.col("body").isNotNull()).select(
