@@ -114,3 +114,36 @@ def parse_staff(lines: DataFrame, dialect: str = "plain", keep: tuple[str, ...]
         return parse_quoted(lines, keep=keep)
     raise ValueError(f"unknown dialect: {dialect}")
 
+
+
+def stage_text_files(spark, path: str) -> DataFrame:
+    """Staged delimited files as (file, line_no, line) rows, every line kept exactly.
+
+    Each file is read whole (one row per file) and split at LF, so line numbers
+    follow the file's own order however the input is partitioned. A final LF does
+    not start another line; CRs stay in the line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
+        F.regexp_replace(F.col("value"), "\n$", "").alias("_text"),
+        (F.col("value") == "").alias("_empty"),
+    )
+    lines = files.where(~F.col("_empty")).select(
+        "file", F.posexplode(F.split(F.col("_text"), "\n", -1)).alias("_pos", "line")
+    )
+    return lines.select("file", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def create_text_staging(spark, database: str, table: str, location: str) -> str:
+    """A raw-lines table over delimited text files plus a typed plain-dialect view of it.
+
+    The table is ``USING text`` (one ``value`` column per line) at ``location``;
+    the view ``<table>_typed`` applies the plain dialect on read, so files dropped
+    into the folder are queryable with the nine staff columns at once.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    raw = f"`{database}`.`{table}`"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {raw} (value STRING) USING text LOCATION '{location}'")
+    typed = parse_plain(spark.table(raw), line_col="value")
+    typed.createOrReplaceTempView(f"{table}_typed")
+    return raw

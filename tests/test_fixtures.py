@@ -213,3 +213,34 @@ def test_empty_and_bad_lists(spark):
     assert check == {0: ("empty", 0, 1), 1: ("null_body", 0, 1), 2: ("malformed", 0, 1),
                      3: ("malformed", 0, 1), 4: ("malformed", 0, 1), 5: ("ok", 2, 2)}
     assert lists.page_positions(lists.valid_polls(snaps)).count() == 2
+
+
+def test_stage_files_load_twice_and_text_staging(spark):
+    from driftwood.plans.staff import create_staff_table, load_staff_lines
+
+    folder = tempfile.mkdtemp(prefix="run-staff-")
+    staged = os.path.join(folder, "staged")
+    os.makedirs(staged)
+    with open(os.path.join(staged, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(STAFF_TEXT) + "\n")
+    with open(os.path.join(staged, "b.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("7,u8,Ed,Gum,Male,e@x.example,555,2000-01-01,Baker\r\n\n9,u9")
+    lines = delimited.stage_text_files(spark, staged)
+    got = sorted((r.file, r.line_no, r.line) for r in lines.collect())
+    assert [g for g in got if g[0] == "b.csv"] == [
+        ("b.csv", 1, "7,u8,Ed,Gum,Male,e@x.example,555,2000-01-01,Baker\r"),
+        ("b.csv", 2, ""),
+        ("b.csv", 3, "9,u9"),
+    ]
+    assert [g[2] for g in got if g[0] == "a.csv"] == STAFF_TEXT
+
+    name = create_staff_table(spark, "fixture_staff", "employee", os.path.join(folder, "table"))
+    load_staff_lines(spark, lines, name)
+    assert spark.table(name).count() == 11
+    load_staff_lines(spark, lines, name)
+    assert spark.table(name).count() == 22
+    assert sorted(os.listdir(staged)) == ["a.csv", "b.csv"]
+
+    raw = delimited.create_text_staging(spark, "fixture_staff", "raw_lines", staged)
+    assert spark.table(raw).count() == 11
+    assert spark.table("raw_lines_typed").where(F.col("Sex") == "Female").count() == 2
