@@ -5,9 +5,9 @@ about JSON token types, so ``"score": "12"`` or ``"score": 1.5`` is malformed
 rather than silently coerced, and a non-string ``by`` is malformed too. Unknown
 fields are ignored.
 
-Everything here runs inside the JVM: the text is parsed once into a VARIANT
-(``try_parse_json``) and each field's token type is read with
-``schema_of_variant``. No Python touches the rows.
+Everything here runs inside the JVM: the text is parsed once with ``from_json``
+(numbers and arrays strictly typed, string fields kept as VARIANT so their JSON
+type can be read with ``schema_of_variant``). No Python touches the rows.
 """
 
 from __future__ import annotations
@@ -41,92 +41,72 @@ POST_FIELD_TYPES = {
 # JSON white space plus form feed and vertical tab, for the blank/"null" test.
 _BLANK_OR_NULL = r"^[ \t\n\r\f\u000B]*(null)?[ \t\n\r\f\u000B]*$"
 
-_INT_MIN = -(2**31)
-_INT_MAX = 2**31 - 1
-
-
-def parse_document(text: Column) -> Column:
-    """VARIANT of the JSON text, or NULL when it is not valid JSON (duplicate keys included)."""
-    return F.try_parse_json(text)
-
-
 def is_blank_or_null_text(text: Column) -> Column:
     """True for SQL NULL, empty or white-space text, and the text ``null``."""
     return text.isNull() | text.rlike(_BLANK_OR_NULL)
 
 
-def field(doc: Column, name: str) -> Column:
-    """The raw VARIANT of one top-level field; SQL NULL when the field is absent."""
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
 def starts_as_object(text: Column) -> Column:
     """For text already known to be valid JSON: whether it is an object (first non-blank is ``{``)."""
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
+# The post document as read by ``from_json``: numeric and array fields typed, so a
+# token of the wrong type ("12", 1.5, an out-of-range int, a non-integer kid) marks
+# the record corrupt; string fields as VARIANT, so their JSON type can be checked
+# (``from_json`` would otherwise turn a number into its text).
+POST_JSON_SCHEMA = (
+    "`by` variant, descendants int, id bigint, kids array<int>, score int, time bigint, "
+    "title variant, type variant, url variant, _corrupt_record string"
+)
+# Explicit options also stop Catalyst from pruning fields out of the parse, which
+# would hide type errors in fields a query does not read.
+POST_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
 def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
-    """Add ``status`` and the nine typed post fields, decoding ``text_col`` once.
+    """Add ``status`` and ``_out_<field>`` for the nine post fields, parsing ``text_col`` once.
 
-    The work is staged so each step is computed once per row: parse the text to a
-    VARIANT, pull the nine field VARIANTs out of it, read each field's JSON type,
-    then derive the status and the typed values from those columns.
+    One ``from_json`` pass types the numeric and array fields strictly and flags
+    records that are not valid JSON or hold a wrong-typed number; the four string
+    fields are checked through their VARIANT type.
     """
     text = F.col(text_col)
-    names = list(POST_FIELD_TYPES)
-    parsed = df.withColumn("_doc", parse_document(text))
-    fields = parsed.select(
-        "*", *[field(F.col("_doc"), n).alias(f"_v_{n}") for n in names]
-    )
-    kinds = fields.select("*", *[_kind(F.col(f"_v_{n}")).alias(f"_k_{n}") for n in names])
-
-    def absent(n: str) -> Column:
-        return F.col(f"_v_{n}").isNull() | (F.col(f"_k_{n}") == "VOID")
-
-    def in_int_range(value: Column) -> Column:
-        return value.between(_INT_MIN, _INT_MAX)
-
-    checks = [absent(n) | (F.col(f"_k_{n}") == "STRING") for n in STRING_FIELDS]
-    checks += [absent(n) | (F.col(f"_k_{n}") == "BIGINT") for n in LONG_FIELDS]
-    checks += [
-        absent(n)
-        | ((F.col(f"_k_{n}") == "BIGINT")
-           & in_int_range(F.try_variant_get(F.col(f"_v_{n}"), "$", "bigint")))
-        for n in INT_FIELDS
-    ]
-    kid_values = F.try_variant_get(F.col("_v_kids"), "$", "array<bigint>")
-    checks.append(
-        absent("kids")
-        | (F.col("_k_kids").isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-           & F.forall(kid_values, lambda x: x.isNull() | in_int_range(x)))
+    parsed = df.withColumn("_j", F.from_json(text, POST_JSON_SCHEMA, POST_JSON_OPTIONS))
+    kinds = parsed.select(
+        "*", *[F.schema_of_variant(F.col(f"_j.{n}")).alias(f"_k_{n}") for n in STRING_FIELDS]
     )
-    fields_ok = checks[0]
-    for check in checks[1:]:
-        fields_ok = fields_ok & check
-
+    strings_ok = None
+    for n in STRING_FIELDS:
+        ok = F.col(f"_k_{n}").isNull() | F.col(f"_k_{n}").isin("STRING", "VOID")
+        strings_ok = ok if strings_ok is None else strings_ok & ok
+    no_author = F.col("_j.by").isNull() | (F.col("_k_by") == "VOID")
     status = (
         F.when(is_blank_or_null_text(text), F.lit(NULL_DOC))
-        .when(F.col("_doc").isNull() | ~starts_as_object(text), F.lit(MALFORMED))
-        .when(~fields_ok, F.lit(MALFORMED))
-        .when(absent("by"), F.lit(NO_AUTHOR))
+        .when(
+            F.col("_j").isNull()
+            | F.col("_j._corrupt_record").isNotNull()
+            | ~starts_as_object(text)
+            | ~strings_ok,
+            F.lit(MALFORMED),
+        )
+        .when(no_author, F.lit(NO_AUTHOR))
         .otherwise(F.lit(OK))
     )
     with_status = kinds.withColumn("status", status)
     usable = F.col("status").isin(OK, NO_AUTHOR)
 
     def value(n: str) -> Column:
-        typed = F.try_variant_get(F.col(f"_v_{n}"), "$", POST_FIELD_TYPES[n])
-        if n in LONG_FIELDS or n in INT_FIELDS:
-            typed = F.coalesce(typed, F.lit(0).cast(POST_FIELD_TYPES[n]))
+        if n in STRING_FIELDS:
+            typed = F.variant_get(F.col(f"_j.{n}"), "$", "string")
+        elif n in LONG_FIELDS or n in INT_FIELDS:
+            typed = F.coalesce(F.col(f"_j.{n}"), F.lit(0).cast(POST_FIELD_TYPES[n]))
+        else:
+            typed = F.col(f"_j.{n}")
         return F.when(usable, typed)
 
-    out = with_status.select("*", *[value(n).alias(f"_out_{n}") for n in names])
-    helper = ["_doc", *[f"_v_{n}" for n in names], *[f"_k_{n}" for n in names]]
-    return out.drop(*helper)
+    out = with_status.select("*", *[value(n).alias(f"_out_{n}") for n in POST_FIELD_TYPES])
+    return out.drop("_j", *[f"_k_{n}" for n in STRING_FIELDS])
 
 
 def strip_line_breaks(text: Column) -> Column:
