@@ -45,21 +45,28 @@ def _documents_for(positions: DataFrame, items: DataFrame) -> DataFrame:
     docs = items.where(F.col("body").isNotNull()).select("id", "body")
     wanted = positions.select("id").distinct().limit(LOOKUP_IN_LIMIT + 1).collect()
     if len(wanted) <= LOOKUP_IN_LIMIT:
-        return docs.where(F.col("id").isin([r.id for r in wanted]))
+        ids = sorted({int(r.id) for r in wanted if r.id is not None})
+        if not ids:
+            return docs.limit(0)
+        # One SQL predicate rather than one literal per id keeps planning cheap.
+        return docs.where(F.expr(f"id IN ({', '.join(map(str, ids))})"))
     return docs
 
 
-def page_messages(polls: DataFrame, items: DataFrame, wrap: str = "head",
-                  page_size: int = lists.PAGE_SIZE) -> tuple[DataFrame, DataFrame]:
-    """(messages, fetch errors) for a DataFrame of distinct polls."""
+def page_documents(polls: DataFrame, items: DataFrame, wrap: str = "head",
+                   page_size: int = lists.PAGE_SIZE) -> DataFrame:
+    """Every page position of the given distinct polls with its document (NULL when none)."""
     if page_size > MAX_PAGE:
         raise ValueError(f"page_size must be at most {MAX_PAGE}")
     parsed = polls.withColumn("ids", lists.parse_id_list(F.col("body"))).withColumn("n", F.size("ids"))
     valid = parsed.where(F.col("ids").isNotNull())
     bounds = lists.page_bounds(valid, wrap, page_size).select("producer", "poll", "page_start")
     positions = lists.page_positions(valid, wrap, page_size).join(bounds, ["producer", "poll"])
-    docs = _documents_for(positions, items)
-    joined = positions.join(docs, "id", "left")
+    return positions.join(_documents_for(positions, items), "id", "left")
+
+
+def split_messages(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(messages, fetch errors) from page positions with their documents."""
     seq = F.unix_micros("ts") * F.lit(MAX_PAGE) + (F.col("rank") - F.col("page_start"))
     messages = joined.where(F.col("body").isNotNull()).select(
         "producer", "poll", "rank", "id",
@@ -74,6 +81,25 @@ def page_messages(polls: DataFrame, items: DataFrame, wrap: str = "head",
     return messages, errors
 
 
+def publish_polls(polls: DataFrame, items: DataFrame, topic_dir: str, errors_dir: str, epoch: int,
+                  wrap: str = "head", page_size: int = lists.PAGE_SIZE) -> None:
+    """Publish one micro-batch of polls: messages to the topic, missing documents to errors.
+
+    The batch's positions are computed once and cached for the id lookup and both writes.
+    """
+    cached = polls.persist()
+    try:
+        joined = page_documents(cached, items, wrap, page_size).persist()
+        try:
+            messages, errors = split_messages(joined)
+            messages.write.mode("overwrite").parquet(os.path.join(topic_dir, f"epoch={int(epoch)}"))
+            errors.write.mode("overwrite").parquet(os.path.join(errors_dir, f"epoch={int(epoch)}"))
+        finally:
+            joined.unpersist()
+    finally:
+        cached.unpersist()
+
+
 def start_feed_publisher(spark: SparkSession, snapshots_path: str, items: DataFrame,
                          topic_dir: str, errors_dir: str, checkpoint: str,
                          wrap: str = "head", page_size: int = lists.PAGE_SIZE,
@@ -84,9 +110,7 @@ def start_feed_publisher(spark: SparkSession, snapshots_path: str, items: DataFr
     polls = reader.parquet(stream_path(spark, snapshots_path)).dropDuplicates(["producer", "poll"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        messages, errors = page_messages(batch, items, wrap, page_size)
-        messages.write.mode("overwrite").parquet(os.path.join(topic_dir, f"epoch={int(epoch)}"))
-        errors.write.mode("overwrite").parquet(os.path.join(errors_dir, f"epoch={int(epoch)}"))
+        publish_polls(batch, items, topic_dir, errors_dir, epoch, wrap, page_size)
 
     writer = polls.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
