@@ -22,9 +22,12 @@ TOPIC_TABLE = "feed_messages"
 SNAPSHOT_TABLE = "list_snapshots"
 ITEM_TABLE = "item_docs"
 STORE_DATABASE = "driftwood_feed"
+# Epochs between snapshots of the resolved posts table in the ingest store.
+SNAPSHOT_EVERY = 16
 
 
-def new_store(spark: SparkSession, job: str, track_changes: bool = False) -> PostStore:
+def new_store(spark: SparkSession, job: str, track_changes: bool = False,
+              snapshot_every: int = SNAPSHOT_EVERY) -> PostStore:
     folder = run_folder(spark, job)
     return PostStore(
         spark,
@@ -32,6 +35,7 @@ def new_store(spark: SparkSession, job: str, track_changes: bool = False) -> Pos
         database=STORE_DATABASE,
         prefix=sql_name(os.path.basename(folder)),
         track_changes=track_changes,
+        snapshot_every=snapshot_every,
     )
 
 

@@ -92,3 +92,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, is_dir) of the entries directly under a folder; empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]

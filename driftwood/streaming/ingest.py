@@ -8,13 +8,14 @@ number):
 ``metrics``  score total and count per 2-second batch id seen in the epoch
 ``rejects``  malformed and no_author messages (seq, ts, status, value)
 ``changes``  ok messages that change a post's author or score (optional)
+``snapshots/epoch=n`` the resolved posts table every ``snapshot_every`` epochs (optional)
 
 A write replaces exactly its own epoch partition (``INSERT OVERWRITE ...
 PARTITION (epoch = n)``), and the stream checkpoint pins which input each epoch
 holds, so re-running an epoch after a failure rewrites the same rows: nothing is
 lost or applied twice. Current state is resolved on read: the greatest seq per
-id over all epochs, and per batch id the sums over epochs (a 2-second batch can
-straddle two epochs).
+id, starting from the newest snapshot and applying the deltas after it, and per
+batch id the sums over epochs (a 2-second batch can straddle two epochs).
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import posts as post_ops
 from driftwood.operators.sequence import previous_in_key
-from driftwood.session import path_exists
+from driftwood.session import list_children, path_exists
 from driftwood.sources.topic import read_topic_stream
 
 POSTS_DDL = "id BIGINT, author STRING, score INT, seq BIGINT, epoch BIGINT"
@@ -48,6 +49,7 @@ class PostStore:
     database: str
     prefix: str = "feed"
     track_changes: bool = False
+    snapshot_every: int = 0
 
     def table(self, kind: str) -> str:
         return f"`{self.database}`.`{self.prefix}_{kind}`"
@@ -86,6 +88,9 @@ class PostStore:
         decoded = post_ops.decode_messages(batch, keep=("value",)).persist()
         try:
             self._overwrite(post_ops.latest_posts(decoded), "posts", epoch)
+            if self.snapshot_every and (epoch + 1) % self.snapshot_every == 0:
+                snapshot = self._resolved(epoch, below=epoch)
+                snapshot.write.mode("overwrite").parquet(self._snapshot_path(epoch))
             self._overwrite(post_ops.batch_score_totals(decoded), "metrics", epoch)
             self._overwrite(post_ops.post_rejects(decoded), "rejects", epoch)
             if self.track_changes:
@@ -98,11 +103,8 @@ class PostStore:
         rows = post_ops.storable(decoded).select("seq", "id", "author", "score")
         touched = rows.select("id").distinct()
         earlier = (
-            decoded.sparkSession.table(self.table("posts"))
-            .where(F.col("epoch") < F.lit(epoch))
-            .join(touched, "id", "left_semi")
-            .groupBy("id")
-            .agg(F.max_by(F.struct("author", "score"), "seq").alias("_before"))
+            self._resolved(epoch - 1, ids=touched)
+            .select("id", F.struct("author", "score").alias("_before"))
         )
         with_prev = previous_in_key(rows, ["id"], "seq", ["author", "score"], post_ops.SEQ_CHUNK)
         first_in_epoch = F.col("prev_author").isNull()
@@ -120,10 +122,50 @@ class PostStore:
 
     # Current views, resolved over all epochs.
 
-    def posts(self) -> DataFrame:
+    def _snapshot_path(self, epoch: int) -> str:
+        return os.path.join(self.root, "snapshots", f"epoch={int(epoch)}")
+
+    def _snapshot_epochs(self) -> list[int]:
+        """Epochs with a complete snapshot (its writer committed a _SUCCESS marker)."""
+        if not self.snapshot_every:
+            return []
+        found = []
+        for name, is_dir in list_children(self.spark, os.path.join(self.root, "snapshots")):
+            if is_dir and name.startswith("epoch="):
+                epoch = int(name.split("=", 1)[1])
+                if path_exists(self.spark, os.path.join(self._snapshot_path(epoch), "_SUCCESS")):
+                    found.append(epoch)
+        return sorted(found)
+
+    def _resolved(self, upto: int | None = None, below: int | None = None,
+                  ids: DataFrame | None = None) -> DataFrame:
+        """Latest (id, author, score, seq) over epochs up to ``upto`` (all when None).
+
+        Starts from the newest snapshot at or before ``upto`` (strictly before
+        ``below`` when given) and applies only the deltas written after it, so a
+        read costs one snapshot plus at most ``snapshot_every`` epochs of deltas.
+        ``ids`` restricts the answer to those post ids.
+        """
+        limit = upto if upto is not None else float("inf")
+        bound = limit if below is None else min(limit, below - 1)
+        bases = [e for e in self._snapshot_epochs() if e <= bound]
         deltas = self.spark.table(self.table("posts"))
-        best = deltas.groupBy("id").agg(F.max_by(F.struct("author", "score", "seq"), "seq").alias("_w"))
-        return best.select("id", "_w.author", "_w.score")
+        if upto is not None:
+            deltas = deltas.where(F.col("epoch") <= F.lit(upto))
+        if bases:
+            base = bases[-1]
+            snapshot = self.spark.read.parquet(self._snapshot_path(base))
+            later = deltas.where(F.col("epoch") > F.lit(base)).drop("epoch")
+            deltas = snapshot.select("id", "author", "score", "seq").unionByName(later)
+        if ids is not None:
+            deltas = deltas.join(ids, "id", "left_semi")
+        best = deltas.groupBy("id").agg(
+            F.max_by(F.struct("author", "score", "seq"), "seq").alias("_w")
+        )
+        return best.select("id", "_w.author", "_w.score", "_w.seq")
+
+    def posts(self) -> DataFrame:
+        return self._resolved().select("id", "author", "score")
 
     def metrics(self) -> DataFrame:
         parts = self.spark.table(self.table("metrics"))
@@ -138,15 +180,6 @@ class PostStore:
     def changes(self) -> DataFrame:
         return self.spark.table(self.table("changes")).drop("epoch")
 
-    def compact_posts(self, target: str) -> DataFrame:
-        """Write the resolved posts view as a new snapshot folder and return it.
-
-        Long runs accumulate one delta partition per epoch; a periodic snapshot
-        keeps reads of the current state proportional to the number of posts.
-        """
-        self.posts().write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
-
 
 def start_post_ingest(
     spark: SparkSession,

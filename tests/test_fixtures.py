@@ -86,7 +86,8 @@ def test_batch_metrics_and_state(spark):
     assert state == [(101, "ana", 42), (102, "bo", 10), (103, "cy", 0)]
 
 
-def test_stream_matches_fixture_with_empty_batch_and_restart(spark):
+@pytest.mark.parametrize("snapshot_every", [0, 2])
+def test_stream_matches_fixture_with_empty_batch_and_restart(spark, snapshot_every):
     folder = tempfile.mkdtemp(prefix="run-fixture-")
     topic = os.path.join(folder, "topic")
     os.makedirs(topic)
@@ -101,7 +102,8 @@ def test_stream_matches_fixture_with_empty_batch_and_restart(spark):
         pq.write_table(pa.Table.from_arrays([pa.array(c, t) for c, t in zip(cols, schema.types)],
                                             schema=schema), path)
         os.utime(path, (1_000_000 + k, 1_000_000 + k))
-    store = PostStore(spark, os.path.join(folder, "tables"), "fixture_db", "fx")
+    store = PostStore(spark, os.path.join(folder, "tables"), "fixture_db", f"fx{snapshot_every}",
+                      track_changes=True, snapshot_every=snapshot_every)
     checkpoint = os.path.join(folder, "checkpoint")
 
     def stop_after_first(epoch):
@@ -117,6 +119,14 @@ def test_stream_matches_fixture_with_empty_batch_and_restart(spark):
     assert sorted(tuple(r) for r in store.posts().collect()) == [
         (101, "ana", 42), (102, "bo", 10), (103, "cy", 0)]
     assert sorted(r.seq for r in store.rejects().collect()) == [6, 7, 8]
+    changes = sorted(tuple(r) for r in store.changes().collect())
+    assert changes == [
+        (0, 101, "ana", 50, None, None),
+        (1, 102, "bo", 10, None, None),
+        (2, 103, "cy", 0, None, None),
+        (3, 101, "ana", 60, "ana", 50),
+        (4, 101, "ana", 42, "ana", 60),
+    ]
 
 
 def test_cell_bytes(spark):
