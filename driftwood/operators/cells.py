@@ -143,3 +143,14 @@ def merge_metric(feed_avg: DataFrame, stored_avg: DataFrame) -> DataFrame:
     both = feed.unionByName(stored)
     best = both.agg(F.min_by(F.struct("avg_score", "source"), "_pref").alias("_m"), F.count(F.lit(1)).alias("_n"))
     return best.where(F.col("_n") > 0).select("_m.avg_score", "_m.source")
+
+
+def score_drift(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """(id, stored_score, feed_score, delta) for ids in both states whose scores differ."""
+    s = stored.select("id", F.col("score").alias("stored_score"))
+    f = feed.select("id", F.col("score").alias("feed_score"))
+    both = s.join(f, "id", "inner")
+    return both.where(~F.col("stored_score").eqNullSafe(F.col("feed_score"))).select(
+        "id", "stored_score", "feed_score",
+        (F.col("feed_score").cast("bigint") - F.col("stored_score").cast("bigint")).alias("delta"),
+    )

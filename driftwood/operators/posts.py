@@ -250,3 +250,12 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
         F.max("seq").alias("last_seq"),
     )
     return grouped.where(F.col("copies") >= 2)
+
+
+def reject_summary_daily(decoded: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and reject status: messages and distinct decoded post ids."""
+    bad = decoded.where(F.col("status").isin(docs.MALFORMED, docs.NO_AUTHOR))
+    return bad.groupBy(utc_day(F.col("ts")).alias("day"), "status").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("id").alias("posts"),
+    )

@@ -53,3 +53,13 @@ def metric_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_avg = posts.current_avg_score(feed.totals(spark, data_dir))
     stored_avg = cell_ops.stored_avg_score(stored_cells(spark, data_dir))
     return cell_ops.merge_metric(feed_avg, stored_avg)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose stored score differs from the feed's current score, before a merge.
+
+    Compares the newest stored ``post:score`` cell with the latest ok message of
+    the same id; ids missing on either side are not drift and are left out.
+    """
+    stored = cell_ops.decode_post_cells(stored_cells(spark, data_dir))
+    return cell_ops.score_drift(stored, feed.current_posts(spark, data_dir))

@@ -94,3 +94,20 @@ UNION ALL
 SELECT * FROM stored WHERE NOT EXISTS (SELECT 1 FROM feed)
 """
 )
+
+SCORE_DRIFT_SQL = (
+    f"WITH decoded AS ({DECODED_MESSAGES_SQL}),\n"
+    + """
+feed_state AS (
+  SELECT id, score FROM decoded WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+"""
+    + _CELL_STATE
+    + """
+SELECT s.id, s.score AS stored_score, f.score AS feed_score,
+       CAST(f.score AS BIGINT) - CAST(s.score AS BIGINT) AS delta
+FROM stored_state s JOIN feed_state f ON s.id = f.id
+WHERE s.score IS DISTINCT FROM f.score
+"""
+)

@@ -171,3 +171,8 @@ def approx_heavy_ids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         "day", "id", (F.col("n") / F.col("day_total")).alias("share")
     )
     return shares.where(F.col("share") >= HEAVY_SHARE)
+
+
+def reject_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each UTC day were rejected as malformed or without an author."""
+    return posts.reject_summary_daily(decoded(spark, data_dir))

@@ -212,3 +212,8 @@ SELECT date_trunc('hour', ts) AS window_start, date_trunc('hour', ts) + INTERVAL
        status, count(*) AS messages
 FROM decoded GROUP BY ALL
 """
+
+REJECT_SUMMARY_DAILY_SQL = _WITH + """
+SELECT CAST(ts AS DATE) AS day, status, count(*) AS messages, count(DISTINCT id) AS posts
+FROM decoded WHERE status IN ('malformed', 'no_author') GROUP BY 1, 2
+"""

@@ -51,17 +51,25 @@ def read_topic_stream(
     kafka_servers: str | None = None,
     kafka_topic: str | None = None,
     starting_offsets: str = "latest",
+    max_offsets_per_batch: int | None = None,
 ) -> DataFrame:
-    """Subscribe to the topic as a stream of (seq, ts, key, value, ...) rows."""
+    """Subscribe to the topic as a stream of (seq, ts, key, value, ...) rows.
+
+    ``files_per_batch`` (folder topic) and ``max_offsets_per_batch`` (Kafka) cap a
+    micro-batch, which keeps batches inside the trigger interval under a backlog.
+    ``starting_offsets`` applies to a query's first start only; later starts resume
+    from the checkpoint.
+    """
     if kafka_servers:
-        raw = (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", kafka_topic)
             .option("startingOffsets", starting_offsets)
-            .load()
         )
-        return kafka_messages(raw)
+        if max_offsets_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_batch)
+        return kafka_messages(reader.load())
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -29,6 +29,7 @@ CASES = [
     ("posts_created_per_day", feed.posts_created_per_day, feed_sql.POSTS_CREATED_PER_DAY_SQL),
     ("url_host_counts", feed.url_host_counts, feed_sql.URL_HOST_COUNTS_SQL),
     ("duplicate_payloads", feed.duplicate_payloads, feed_sql.DUPLICATE_PAYLOADS_SQL),
+    ("reject_summary_daily", feed.reject_summary_daily, feed_sql.REJECT_SUMMARY_DAILY_SQL),
 ]
 
 

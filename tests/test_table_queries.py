@@ -29,6 +29,7 @@ CASES = [
     ("cell_anomalies", cells.cell_anomalies, cells_sql.CELL_ANOMALIES_SQL),
     ("post_state_merge", cells.post_state_merge, cells_sql.POST_STATE_MERGE_SQL),
     ("metric_merge", cells.metric_merge, cells_sql.METRIC_MERGE_SQL),
+    ("score_drift", cells.score_drift, cells_sql.SCORE_DRIFT_SQL),
     ("staff_plain_scan", staff.staff_plain_scan, staff_sql.STAFF_PLAIN_SCAN_SQL),
     ("staff_quoted_scan", staff.staff_quoted_scan, staff_sql.STAFF_QUOTED_SCAN_SQL),
     ("count_by_sex", staff.count_by_sex, staff_sql.COUNT_BY_SEX_SQL),
