@@ -36,7 +36,7 @@ def cell_anomalies(spark: SparkSession, data_dir: str, rejects_dir: str | None =
     """
     flagged = cell_ops.cell_anomalies(stored_cells(spark, data_dir))
     target = rejects_dir or os.path.join(run_folder(spark, "cell_anomalies"), "rejects")
-    flagged.write.mode("overwrite").parquet(target)
+    flagged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -45,7 +45,7 @@ def post_state_merge(spark: SparkSession, data_dir: str, table_dir: str | None =
     stored = cell_ops.decode_post_cells(stored_cells(spark, data_dir))
     merged = cell_ops.merge_post_state(stored, feed.current_posts(spark, data_dir))
     target = table_dir or os.path.join(run_folder(spark, "post_state_merge"), "posts")
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

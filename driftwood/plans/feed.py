@@ -67,7 +67,7 @@ def post_rejects(spark: SparkSession, data_dir: str, rejects_dir: str | None = N
     """Malformed and author-less messages, written to their own rejects table and read back."""
     rejects = posts.post_rejects(posts.decode_messages(messages(spark, data_dir), keep=("value",)))
     target = rejects_dir or os.path.join(run_folder(spark, "post_rejects"), "rejects")
-    rejects.write.mode("overwrite").parquet(target)
+    rejects.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -61,11 +61,6 @@ FROM (
 
 _WITH = f"WITH decoded AS ({DECODED_MESSAGES_SQL})\n"
 
-LATEST_POSTS_SQL = _WITH + """
-SELECT id, author, score, seq, type, time, url FROM decoded WHERE status = 'ok'
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
-"""
-
 _WITH_STATE = f"WITH decoded AS ({DECODED_MESSAGES_SQL}),\nstate AS (\n" + """
 SELECT id, author, score, seq, type, time, url FROM decoded WHERE status = 'ok'
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1

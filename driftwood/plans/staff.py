@@ -81,7 +81,7 @@ def staff_bad_lines(spark: SparkSession, data_dir: str, rejects_dir: str | None
     """Lines that fail validation, also written to a rejects table; returns the table as written."""
     bad = staff_ops.bad_lines(staged_lines(spark, data_dir))
     target = rejects_dir or os.path.join(run_folder(spark, "staff_bad_lines"), "rejects")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -132,10 +132,10 @@ def staff_report_job(spark: SparkSession, data_dir: str, report_dir: str | None
     repeated = frequency.repeated_values_ranked(table, "First_Name")
     lines = staff_ops.report_lines(first_ids, by_sex, top_titles, repeated)
     target = report_dir or os.path.join(run_folder(spark, "staff_report"), "report")
-    lines.write.mode("overwrite").parquet(os.path.join(target, "lines"))
+    lines.write.mode("errorifexists").parquet(os.path.join(target, "lines"))
     written = spark.read.parquet(os.path.join(target, "lines"))
     # Sorted output: part files follow each other in section and position order.
-    written.orderBy("section", "position").select("line").write.mode("overwrite").text(
+    written.orderBy("section", "position").select("line").write.mode("errorifexists").text(
         os.path.join(target, "report.txt")
     )
     return written.select(F.col("section"), F.col("position"), F.col("line"))
