@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,27 @@ CHANGES_DDL = (
 )
 
 
+def _run_together(*steps) -> None:
+    """Run Spark actions from parallel threads (each a separate job) and re-raise the first error."""
+    errors: list[BaseException] = []
+
+    def guarded(step):
+        def run():
+            try:
+                step()
+            except BaseException as exc:  # collected and re-raised in the calling thread
+                errors.append(exc)
+        return run
+
+    threads = [InheritableThread(target=guarded(step)) for step in steps]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if errors:
+        raise errors[0]
+
+
 @dataclass
 class PostStore:
     """The stream job's output tables, created in ``database`` with files under ``root``."""
@@ -87,14 +109,20 @@ class PostStore:
         """Apply one micro-batch to every table; safe to repeat for the same epoch."""
         decoded = post_ops.decode_messages(batch, keep=("value",)).persist()
         try:
-            self._overwrite(post_ops.latest_posts(decoded), "posts", epoch)
+            # Change tracking reads earlier epochs' posts, so it runs before this
+            # epoch's delta is written (a replay then sees the same history).
+            if self.track_changes:
+                self._overwrite(self._changes(decoded, epoch), "changes", epoch)
+            # The three outputs are independent jobs over the cached batch; running
+            # them side by side keeps a small batch well inside its trigger interval.
+            _run_together(
+                lambda: self._overwrite(post_ops.latest_posts(decoded), "posts", epoch),
+                lambda: self._overwrite(post_ops.batch_score_totals(decoded), "metrics", epoch),
+                lambda: self._overwrite(post_ops.post_rejects(decoded), "rejects", epoch),
+            )
             if self.snapshot_every and (epoch + 1) % self.snapshot_every == 0:
                 snapshot = self._resolved(epoch, below=epoch)
                 snapshot.write.mode("overwrite").parquet(self._snapshot_path(epoch))
-            self._overwrite(post_ops.batch_score_totals(decoded), "metrics", epoch)
-            self._overwrite(post_ops.post_rejects(decoded), "rejects", epoch)
-            if self.track_changes:
-                self._overwrite(self._changes(decoded, epoch), "changes", epoch)
         finally:
             decoded.unpersist()
 
