@@ -51,6 +51,15 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
+def ends_as_object(text: Column) -> Column:
+    """The last non-blank character is ``}``.
+
+    JSON parsers stop after the first value, so ``{"by":"a"} junk`` parses; text
+    that is one object must also end with that object.
+    """
+    return text.rlike(r"\}[ \t\n\r]*$")
+
+
 # The post document as read by ``from_json``: numeric and array fields typed, so a
 # token of the wrong type ("12", 1.5, an out-of-range int, a non-integer kid) marks
 # the record corrupt; string fields as VARIANT, so their JSON type can be checked
@@ -87,6 +96,7 @@ def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
             F.col("_j").isNull()
             | F.col("_j._corrupt_record").isNotNull()
             | ~starts_as_object(text)
+            | ~ends_as_object(text)
             | ~strings_ok,
             F.lit(MALFORMED),
         )

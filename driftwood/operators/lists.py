@@ -34,7 +34,13 @@ def parse_id_list(body: Column) -> Column:
     doc = F.try_parse_json(body)
     kind = F.schema_of_variant(doc)
     ids = F.try_variant_get(doc, "$", "array<bigint>")
-    valid = (kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>")) & F.forall(ids, lambda x: x.isNotNull())
+    # A parser stops after the first value; the array must also end the text.
+    ends_as_array = body.rlike(r"\][ \t\n\r]*$")
+    valid = (
+        kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>")
+        & F.forall(ids, lambda x: x.isNotNull())
+        & ends_as_array
+    )
     return F.when(valid, ids)
 
 

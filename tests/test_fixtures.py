@@ -66,11 +66,13 @@ def test_more_status_edges(spark):
         (8, 0, '{"by":"a","id":9223372036854775808}'),
         (9, 0, '{"by":"a","kids":[]}'),
         (10, 0, ' {"by":"\\u00e9 ","title":" x "} '),
+        (11, 0, '{"by":"a"} junk'),
+        (12, 0, '{"by":"a","by":"b"}'),
     ]
     out = {r.seq: r for r in posts.decode_messages(_messages_df(spark, rows)).collect()}
-    assert [out[i].status for i in range(11)] == [
+    assert [out[i].status for i in range(13)] == [
         "malformed", "malformed", "malformed", "malformed", "malformed", "null_doc",
-        "null_doc", "no_author", "malformed", "ok", "ok"]
+        "null_doc", "no_author", "malformed", "ok", "ok", "malformed", "ok"]
     assert out[10].author == "é " and out[10].title == " x "
 
 
@@ -217,11 +219,13 @@ def test_page_bounds(spark, n, wrap, starts):
 
 def test_empty_and_bad_lists(spark):
     rows = [(0, "p", T0, "[ ]"), (1, "p", T0, None), (2, "p", T0, "[1, 2"), (3, "p", T0, "[1, 1.5]"),
-            (4, "p", T0, '[1, "2"]'), (5, "p", T0, "[\n 5,\n 6\n]"), (5, "p", T0, "[\n 5,\n 6\n]")]
+            (4, "p", T0, '[1, "2"]'), (5, "p", T0, "[\n 5,\n 6\n]"), (5, "p", T0, "[\n 5,\n 6\n]"),
+            (6, "p", T0, "[1, 2] x")]
     snaps = spark.createDataFrame(rows, "poll bigint, producer string, ts timestamp, body string")
     check = {r.poll: (r.status, r.ids, r.deliveries) for r in lists.snapshot_parse_check(snaps).collect()}
     assert check == {0: ("empty", 0, 1), 1: ("null_body", 0, 1), 2: ("malformed", 0, 1),
-                     3: ("malformed", 0, 1), 4: ("malformed", 0, 1), 5: ("ok", 2, 2)}
+                     3: ("malformed", 0, 1), 4: ("malformed", 0, 1), 5: ("ok", 2, 2),
+                     6: ("malformed", 0, 1)}
     assert lists.page_positions(lists.valid_polls(snaps)).count() == 2
 
 
