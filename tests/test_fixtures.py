@@ -88,8 +88,8 @@ def test_batch_metrics_and_state(spark):
     assert state == [(101, "ana", 42), (102, "bo", 10), (103, "cy", 0)]
 
 
-@pytest.mark.parametrize("snapshot_every", [0, 2])
-def test_stream_matches_fixture_with_empty_batch_and_restart(spark, snapshot_every):
+def _fixture_topic():
+    """A topic folder with one file per 2-second batch of MESSAGES, batch 2 empty."""
     folder = tempfile.mkdtemp(prefix="run-fixture-")
     topic = os.path.join(folder, "topic")
     os.makedirs(topic)
@@ -104,6 +104,28 @@ def test_stream_matches_fixture_with_empty_batch_and_restart(spark, snapshot_eve
         pq.write_table(pa.Table.from_arrays([pa.array(c, t) for c, t in zip(cols, schema.types)],
                                             schema=schema), path)
         os.utime(path, (1_000_000 + k, 1_000_000 + k))
+    return folder, topic
+
+
+def test_processing_time_trigger(spark):
+    from driftwood.streaming.ingest import start_post_ingest
+
+    folder, topic = _fixture_topic()
+    store = PostStore(spark, os.path.join(folder, "tables"), "fixture_db", "fx_timed")
+    query = start_post_ingest(spark, store, topic, os.path.join(folder, "checkpoint"),
+                              files_per_batch=1, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    base = int(T0.timestamp()) // 2
+    metrics = sorted((r.batch_id - base, r["count"], r.avg_score) for r in store.metrics().collect())
+    assert metrics == [(0, 3, 20.0), (1, 3, 35.0)]
+
+
+@pytest.mark.parametrize("snapshot_every", [0, 2])
+def test_stream_matches_fixture_with_empty_batch_and_restart(spark, snapshot_every):
+    folder, topic = _fixture_topic()
     store = PostStore(spark, os.path.join(folder, "tables"), "fixture_db", f"fx{snapshot_every}",
                       track_changes=True, snapshot_every=snapshot_every)
     checkpoint = os.path.join(folder, "checkpoint")
