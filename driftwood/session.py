@@ -51,17 +51,23 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating a local one only if unset.
+    """Return the session's shared checkpoint folder, creating a local one only if none is set.
 
-    On a cluster the setting is given and used as is. A local run without it
-    (tests, a laptop) gets a fresh private folder under the system temp dir.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
+    A local run without it (tests, a laptop) gets a fresh private folder under the
+    system temp dir, registered as the context's checkpoint directory.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="driftwood-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="driftwood-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
