@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.operators import frequency, staff as staff_ops
-from driftwood.session import run_folder, sql_name
+from driftwood.session import create_database, run_folder, sql_name
 from driftwood.sources import delimited
 from driftwood.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def create_staff_table(spark: SparkSession, database: str, table: str, location:
 
     Qualified names leave the session's current database alone.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    create_database(spark, database)
     name = f"`{database}`.`{table}`"
     spark.sql(
         f"CREATE TABLE {name} ({delimited.STAFF_DDL}) USING parquet LOCATION '{location}'"

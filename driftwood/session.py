@@ -108,3 +108,13 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     if not fs.exists(hpath):
         return []
     return [(st.getPath().getName(), bool(st.isDirectory())) for st in fs.listStatus(hpath)]
+
+
+def create_database(spark: SparkSession, name: str) -> None:
+    """Create a database if absent, with its folder in the shared checkpoint folder.
+
+    Without a location the folder would go under ``spark.sql.warehouse.dir``, by
+    default a path relative to the process's working directory.
+    """
+    location = os.path.join(ensure_checkpoint_dir(spark), "warehouse", f"{name}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")

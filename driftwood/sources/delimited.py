@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.session import create_database
+
 # The nine staff columns, in file order.
 STAFF_COLUMNS = (
     "Index", "User_Id", "First_Name", "Last_Name", "Sex", "Email", "Phone",
@@ -141,7 +143,7 @@ def create_text_staging(spark, database: str, table: str, location: str) -> str:
     the view ``<table>_typed`` applies the plain dialect on read, so files dropped
     into the folder are queryable with the nine staff columns at once.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    create_database(spark, database)
     raw = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {raw} (value STRING) USING text LOCATION '{location}'")
     typed = parse_plain(spark.table(raw), line_col="value")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from driftwood.operators import posts as post_ops
 from driftwood.operators.sequence import previous_in_key
-from driftwood.session import list_children, path_exists
+from driftwood.session import create_database, list_children, path_exists
 from driftwood.sources.topic import read_topic_stream
 
 POSTS_DDL = "id BIGINT, author STRING, score INT, seq BIGINT, epoch BIGINT"
@@ -84,7 +84,7 @@ class PostStore:
 
     def create(self) -> None:
         """Create the database and tables if absent and register partitions already on disk."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        create_database(self.spark, self.database)
         for kind, ddl in self._kinds():
             location = os.path.join(self.root, kind)
             self.spark.sql(
