@@ -95,3 +95,21 @@ def test_jdbc_options_for_parallel_ranges():
         jdbc_options("jdbc:x://h/db", query="q", table="t")
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x://h/db", table="t", partition_column="k")
+
+
+def test_kafka_records_map_to_messages(spark):
+    import datetime as dt
+
+    from driftwood.operators.posts import decode_messages
+    from driftwood.sources.topic import kafka_messages
+
+    # Made-up records in the shape the Kafka source produces.
+    rows = [(None, b'{"by":"ana","id":1,"score":5}', "posts", 0, 41, dt.datetime(2026, 3, 2)),
+            (b"2", None, "posts", 0, 42, dt.datetime(2026, 3, 2))]
+    raw = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    msgs = kafka_messages(raw)
+    assert msgs.columns == ["seq", "ts", "key", "value"]
+    got = sorted((r.seq, r.key, r.status) for r in
+                 decode_messages(msgs, keep=("key",)).collect())
+    assert got == [(41, None, "ok"), (42, "2", "null_doc")]
