@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from driftwood.functions import documents as docs
 from driftwood.operators.barrier import evaluate_once
 
-# Rounds between checkpoints of an iterative walk.
-CHECKPOINT_EVERY = 1
-
 # Parent-chain outcomes.
 ROOT_OK = "ok"
 BROKEN = "broken"
@@ -79,10 +76,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    """Write one round's result to the shared checkpoint folder, cutting its lineage."""
+    return df.checkpoint(eager=True)
 
 
 def thread_sizes(parsed: DataFrame) -> DataFrame:
@@ -94,9 +90,9 @@ def thread_sizes(parsed: DataFrame) -> DataFrame:
     adds nothing; its length is the depth of the deepest tree.
     """
     # Every round joins the edge list; it is derived from the parsed documents once.
-    edges = _cut(kid_edges(parsed), 0)
+    edges = _cut(kid_edges(parsed))
     stories = parsed.where(F.col("type") == "story").select(F.col("id").alias("story_id"))
-    start = _cut(stories.select("story_id", F.col("story_id").alias("node"), F.lit(0).alias("depth")), 0)
+    start = _cut(stories.select("story_id", F.col("story_id").alias("node"), F.lit(0).alias("depth")))
     # The visited set is the union of every round's checkpointed frontier, so its
     # lineage stays one scan per round without being rewritten each round.
     layers = [start]
@@ -111,7 +107,7 @@ def thread_sizes(parsed: DataFrame) -> DataFrame:
             .distinct()
         )
         fresh = step.join(seen.select("story_id", "node"), ["story_id", "node"], "left_anti")
-        fresh = _cut(fresh.withColumn("depth", F.lit(round_no)), round_no)
+        fresh = _cut(fresh.withColumn("depth", F.lit(round_no)))
         if fresh.isEmpty():
             break
         layers.append(fresh)
@@ -120,7 +116,7 @@ def thread_sizes(parsed: DataFrame) -> DataFrame:
     reached = seen.where(F.col("depth") > 0).groupBy("story_id").agg(
         F.count(F.lit(1)).alias("thread_size"), F.max("depth").alias("max_depth")
     )
-    return stories.join(reached, "story_id", "left").select(
+    return start.select("story_id").join(reached, "story_id", "left").select(
         "story_id",
         F.coalesce("thread_size", F.lit(0)).cast("bigint").alias("thread_size"),
         F.coalesce("max_depth", F.lit(0)).cast("int").alias("max_depth"),
@@ -161,11 +157,9 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
         .otherwise(F.lit("open"))
         .alias("state"),
     )
-    ptr = _cut(ptr, 0)
+    ptr = _cut(ptr)
     open_count = ptr.where(F.col("state") == "open").count()
-    round_no = 0
     while open_count > 0:
-        round_no += 1
         hop = ptr.select(
             F.col("id").alias("_via"),
             F.col("target").alias("_t"),
@@ -180,7 +174,7 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("_d")).alias("dist"),
             F.col("_s").alias("state"),
         )
-        ptr = _cut(done.unionByName(stepped), round_no)
+        ptr = _cut(done.unionByName(stepped))
         still_open = ptr.where(F.col("state") == "open").count()
         if still_open == open_count:
             break
