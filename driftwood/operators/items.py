@@ -144,12 +144,13 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
     into a cycle.
     """
     item_ids = parsed.select(F.col("id").alias("target"), F.lit(True).alias("_is_item"))
-    base = parsed.select("id", "parent").join(
+    base = parsed.select("id", "parent", (F.col("type") == "comment").alias("_comment")).join(
         item_ids, F.col("parent") == F.col("target"), "left"
     )
     # state: open (points at an item), ok (reached a root), broken (points at a non-item).
     ptr = base.select(
         "id",
+        F.coalesce("_comment", F.lit(False)).alias("_comment"),
         F.when(F.col("parent").isNull(), F.col("id")).otherwise(F.col("parent")).alias("target"),
         F.when(F.col("parent").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
         F.when(F.col("parent").isNull(), F.lit(ROOT_OK))
@@ -170,6 +171,7 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
         done = ptr.where(F.col("state") != "open")
         stepped = opened.join(hop, opened["target"] == hop["_via"], "inner").select(
             "id",
+            "_comment",
             F.col("_t").alias("target"),
             (F.col("dist") + F.col("_d")).alias("dist"),
             F.col("_s").alias("state"),
@@ -179,8 +181,9 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
         if still_open == open_count:
             break
         open_count = still_open
-    comments = parsed.where(F.col("type") == "comment").select("id")
-    resolved = comments.join(ptr, "id", "left")
+    # Every item keeps its row in the pointer table, so comments are read from it
+    # rather than from the documents again.
+    resolved = ptr.where(F.col("_comment"))
     status = F.when(F.col("state") == "open", F.lit(CYCLE)).otherwise(F.col("state"))
     is_ok = F.col("state") == ROOT_OK
     return resolved.select(
