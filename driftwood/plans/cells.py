@@ -16,6 +16,7 @@ CELL_TABLE = "stored_cells"
 
 
 def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported keyed post table."""
     return read_table(spark, data_dir, CELL_TABLE)
 
 
@@ -26,6 +27,7 @@ def cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest author and score per post id from the stored byte cells."""
     return cell_ops.decode_post_cells(stored_cells(spark, data_dir))
 
 
@@ -50,6 +52,7 @@ def post_state_merge(spark: SparkSession, data_dir: str, table_dir: str | None =
 
 
 def metric_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average the store shows after the feed: the feed's newest, else the stored one."""
     feed_avg = posts.current_avg_score(feed.totals(spark, data_dir))
     stored_avg = cell_ops.stored_avg_score(stored_cells(spark, data_dir))
     return cell_ops.merge_metric(feed_avg, stored_avg)

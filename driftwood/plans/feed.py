@@ -28,18 +28,22 @@ HEAVY_SHARE = 0.01
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message topic table."""
     return read_table(spark, data_dir, TOPIC_TABLE, spread=True)
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message decoded, with status, batch id and the nine post fields."""
     return posts.decode_messages(messages(spark, data_dir))
 
 
 def current_posts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current post state: the latest ok message per id, with optional extra fields."""
     return posts.latest_posts(decoded(spark, data_dir), extra)
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score total and message count per 2-second micro-batch."""
     return posts.batch_score_totals(decoded(spark, data_dir))
 
 
@@ -52,14 +56,17 @@ def decode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per decode status over the whole topic."""
     return posts.status_counts(decoded(spark, data_dir))
 
 
 def batch_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per decode status in each micro-batch."""
     return posts.batch_status_counts(decoded(spark, data_dir))
 
 
 def post_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current author and score of every post, with the winning message's seq."""
     return current_posts(spark, data_dir)
 
 
@@ -72,66 +79,82 @@ def post_rejects(spark: SparkSession, data_dir: str, rejects_dir: str | None = N
 
 
 def batch_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score sum (double) and count of ok and author-less messages per micro-batch."""
     return totals(spark, data_dir)
 
 
 def batch_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score of each micro-batch on its own."""
     return posts.batch_avg_score(totals(spark, data_dir))
 
 
 def current_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score of the newest non-empty micro-batch, as the store would show it."""
     return posts.current_avg_score(totals(spark, data_dir))
 
 
 def running_avg_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative message count and mean score after each micro-batch."""
     return posts.running_avg_score(totals(spark, data_dir))
 
 
 def batch_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch: messages, distinct post ids and the largest repeat of one id."""
     return posts.batch_distinct_posts(decoded(spark, data_dir))
 
 
 def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour of arrival: messages, clean messages and distinct posts touched."""
     return posts.hourly_message_counts(decoded(spark, data_dir))
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: messages, distinct posts and first and last arrival."""
     return posts.author_activity(decoded(spark, data_dir))
 
 
 def hot_post_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most re-published post of each UTC day, with its share of the day."""
     return posts.hot_post_per_day(decoded(spark, data_dir))
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post: score updates received, first and last score, lowest and highest."""
     return posts.score_history(decoded(spark, data_dir))
 
 
 def score_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score change each message carries against the same post's previous message."""
     return posts.score_deltas(decoded(spark, data_dir))
 
 
 def top_posts_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts with the highest current score."""
     return posts.top_posts_by_score(current_posts(spark, data_dir))
 
 
 def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors with the most current posts, with their summed score."""
     return posts.top_authors(current_posts(spark, data_dir))
 
 
 def post_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts per item type."""
     return posts.post_type_counts(current_posts(spark, data_dir, ("type",)))
 
 
 def posts_created_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts per UTC day of their creation time."""
     return posts.posts_created_per_day(current_posts(spark, data_dir, ("time",)))
 
 
 def url_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current posts per linked web host."""
     return posts.url_host_counts(current_posts(spark, data_dir, ("url",)))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload texts published more than once, with copies and first/last seq."""
     return posts.duplicate_payloads(messages(spark, data_dir))
 
 

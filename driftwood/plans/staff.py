@@ -22,58 +22,72 @@ STAFF_DATABASE = "staff_warehouse"
 
 
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged staff lines table."""
     return read_table(spark, data_dir, LINES_TABLE)
 
 
 def plain_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table in the plain dialect (split at every comma)."""
     return delimited.parse_plain(staged_lines(spark, data_dir))
 
 
 def quoted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff table in the quoted CSV dialect."""
     return delimited.parse_quoted(staged_lines(spark, data_dir))
 
 
 def staff_plain_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged line parsed in the plain dialect, with its file and line number."""
     return delimited.parse_plain(staged_lines(spark, data_dir), keep=("file", "line_no"))
 
 
 def staff_quoted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged lines parsed as quoted CSV, header and blank lines skipped."""
     return delimited.parse_quoted(staged_lines(spark, data_dir), keep=("file", "line_no"))
 
 
 def count_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows per Sex value (NULL a group)."""
     return frequency.count_by(plain_table(spark, data_dir), "Sex")
 
 
 def count_by_sex_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows per Sex value in the quoted dialect."""
     return frequency.count_by(quoted_table(spark, data_dir), "Sex")
 
 
 def count_by_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job title with its row count, most frequent first, numbered."""
     return frequency.frequency_list(plain_table(spark, data_dir), "Job_Title")
 
 
 def top_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent job titles."""
     return frequency.top_values(plain_table(spark, data_dir), "Job_Title", 3)
 
 
 def top_job_titles_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent job titles in the quoted dialect."""
     return frequency.top_values(quoted_table(spark, data_dir), "Job_Title", 3)
 
 
 def repeated_first_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First names on more than one row, most frequent first, numbered."""
     return frequency.repeated_values_ranked(plain_table(spark, data_dir), "First_Name")
 
 
 def repeated_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids on more than one row."""
     return frequency.repeated_values(plain_table(spark, data_dir), "User_Id")
 
 
 def job_title_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows per (job title, sex) pair."""
     return frequency.count_by(plain_table(spark, data_dir), ["Job_Title", "Sex"])
 
 
 def staff_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records staged more than once (all columns but Index)."""
     return staff_ops.duplicate_records(plain_table(spark, data_dir))
 
 

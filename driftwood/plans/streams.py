@@ -63,6 +63,7 @@ def post_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic into day-partitioned files by a stream; return the archive."""
     folder = run_folder(spark, "message_archive")
     return archive.archive_topic(
         spark,
@@ -73,6 +74,7 @@ def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per UTC hour window and status, counted by a watermarked stream."""
     folder = run_folder(spark, "hourly_status")
     return windows.hourly_status_counts(
         spark,
@@ -83,6 +85,7 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def publish_pages(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Run the feed publisher stream into a topic folder under ``folder``."""
     items = read_table(spark, data_dir, ITEM_TABLE)
     return publish.publish_feed(
         spark,
