@@ -113,3 +113,23 @@ def test_kafka_records_map_to_messages(spark):
     got = sorted((r.seq, r.key, r.status) for r in
                  decode_messages(msgs, keep=("key",)).collect())
     assert got == [(41, None, "ok"), (42, "2", "null_doc")]
+
+
+def test_stream_path_and_spread(spark):
+    from driftwood.sources.tables import spread_partitions
+    from driftwood.sources.topic import stream_path
+
+    folder = tempfile.mkdtemp(prefix="run-paths-")
+    spark.range(5).write.parquet(os.path.join(folder, "t.parquet"))
+    single = os.path.join(folder, "one.parquet")
+    spark.range(3).coalesce(1).write.parquet(os.path.join(folder, "tmp"))
+    part = [f for f in os.listdir(os.path.join(folder, "tmp")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(folder, "tmp", part), single)
+    assert stream_path(spark, os.path.join(folder, "t.parquet")) == os.path.join(folder, "t.parquet")
+    assert stream_path(spark, single) == single[:-1] + "[t]"
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 100, 1, 1)
+    assert spread_partitions(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 100, 1, cores + 2)
+    assert spread_partitions(wide) is wide
