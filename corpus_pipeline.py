@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.llm import language_id, packing, secrets
+from driftwood.llm import decontaminate, language_id, near_duplicates, packing, secrets
 from driftwood.session import run_folder
 from driftwood.sources.tables import read_table
 
@@ -23,6 +23,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return language_id.keep_known(docs, model)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain an item of the ``benchmark`` table."""
+    return decontaminate.without_benchmark_texts(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask every secret in the texts; all documents stay."""
     masked = secrets.mask_secrets(docs)
@@ -36,6 +46,8 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_language),
+    ("near_duplicates", one_of_each),
+    ("benchmark", without_benchmark),
     ("secrets", without_secrets),
     ("packing", packed),
 ]
