@@ -68,7 +68,8 @@ def bytes_to_double(value: Column) -> Column:
 
 
 def bytes_to_string(value: Column) -> Column:
-    return F.decode(value, "UTF-8")
+    """The bytes as UTF-8 text, with U+FFFD for what is not valid."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def metric_row_key() -> Column:

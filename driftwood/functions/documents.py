@@ -51,13 +51,13 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
-def ends_as_object(text: Column) -> Column:
-    """The last non-blank character is ``}``.
+def is_one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value.
 
-    JSON parsers stop after the first value, so ``{"by":"a"} junk`` parses; text
-    that is one object must also end with that object.
+    JSON parsers stop after the first value, so ``{"by":"a"} junk`` parses. Put into an
+    array before another value, only a text that is one value gives an array of two.
     """
-    return text.rlike(r"\}[ \t\n\r]*$")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
 
 
 # The post document as read by ``from_json``: numeric and array fields typed, so a
@@ -70,7 +70,8 @@ POST_JSON_SCHEMA = (
 )
 # Explicit options also stop Catalyst from pruning fields out of the parse, which
 # would hide type errors in fields a query does not read.
-POST_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+POST_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                     "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
@@ -96,7 +97,7 @@ def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
             F.col("_j").isNull()
             | F.col("_j._corrupt_record").isNotNull()
             | ~starts_as_object(text)
-            | ~ends_as_object(text)
+            | ~is_one_value(text)
             | ~strings_ok,
             F.lit(MALFORMED),
         )

@@ -42,7 +42,7 @@ def parse_items(items: DataFrame) -> DataFrame:
     deleted = F.to_json(F.variant_get(doc, "$.deleted", "variant")) == F.lit("true")
     fields = with_doc.select(
         "id",
-        (doc.isNotNull() & docs.starts_as_object(F.col("body")) & docs.ends_as_object(F.col("body"))).alias(
+        (doc.isNotNull() & docs.starts_as_object(F.col("body")) & docs.is_one_value(F.col("body"))).alias(
             "_is_item"
         ),
         F.try_variant_get(doc, "$.type", "string").alias("type"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.functions.documents import is_one_value
 from driftwood.operators.barrier import evaluate_once
 from driftwood.operators.sequence import previous_in_key
 
@@ -34,12 +35,10 @@ def parse_id_list(body: Column) -> Column:
     doc = F.try_parse_json(body)
     kind = F.schema_of_variant(doc)
     ids = F.try_variant_get(doc, "$", "array<bigint>")
-    # A parser stops after the first value; the array must also end the text.
-    ends_as_array = body.rlike(r"\][ \t\n\r]*$")
     valid = (
         kind.isin("ARRAY<BIGINT>", "ARRAY<VOID>")
         & F.forall(ids, lambda x: x.isNotNull())
-        & ends_as_array
+        & is_one_value(body)
     )
     return F.when(valid, ids)
 

@@ -195,7 +195,7 @@ def score_deltas(decoded: DataFrame) -> DataFrame:
     with_prev = previous_in_key(rows, ["id"], "seq", ["score"], SEQ_CHUNK)
     return with_prev.select(
         "seq", "id", "score", "prev_score",
-        (F.col("score") - F.col("prev_score")).alias("delta"),
+        F.try_subtract("score", "prev_score").alias("delta"),
     )
 
 

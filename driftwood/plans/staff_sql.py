@@ -31,9 +31,9 @@ QUOTED_STAFF_SQL = rf"""
 SELECT file, line_no, {_typed("parts", False)}
 FROM (
   SELECT file, line_no,
-         list_transform(regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*(?:"|$)|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || t, ',((?:[^",]|"[^"]*(?:"|$))*)', 1),
            lambda f: CASE WHEN starts_with(f, '"')
-                          THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"?$', 1), '""', '"')
+                          THEN replace(regexp_replace(f, '"((?:[^"]|"")*)(?:"|$)', '\1', 'g'), '""', '"')
                           WHEN f = '' THEN NULL ELSE f END) AS parts
   FROM (SELECT file, line_no, line, regexp_replace(line, '\r$', '') AS t FROM staff_lines)
   WHERE t <> ''

@@ -35,10 +35,11 @@ STAFF_DDL = ", ".join(
     f"`{c}` {'INT' if c == 'Index' else 'STRING'}" for c in STAFF_COLUMNS
 )
 
-_INDEX_PATTERN = r"^[+-]?[0-9]+$"
-# One CSV field: a quoted run (closed, or open to the end of the line) or an unquoted run.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*(?:"|$)|[^,]*)'
-_QUOTED_BODY = r'^"((?:[^"]|"")*)"?$'
+_INDEX_PATTERN = r"^[+-]?[0-9]+\z"
+# A comma and the CSV field after it: plain runs and quoted ones, of which the last may
+# stay open to the end of the line. Possessive, so that a long field needs no deep stack.
+_CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+_QUOTED_RUN = r'"((?:[^"]++|"")*+)(?:"|\z)'
 
 
 def index_value(text: Column) -> Column:
@@ -74,7 +75,7 @@ def strip_bom(line: Column) -> Column:
 
 
 def strip_trailing_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_header(line: Column) -> Column:
@@ -83,7 +84,7 @@ def is_header(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, _QUOTED_BODY, 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_replace(field, _QUOTED_RUN, "$1"), '""', '"')
     return (
         F.when(field.startswith('"'), inner)
         .when(field == "", F.lit(None).cast("string"))
@@ -92,7 +93,7 @@ def _unquote(field: Column) -> Column:
 
 
 def quoted_fields(line: Column) -> Column:
-    tokens = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(tokens, _unquote)
 
 

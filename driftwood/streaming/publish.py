@@ -34,23 +34,6 @@ SNAPSHOT_SCHEMA = StructType(
 )
 MAX_PAGE = 1024
 NO_DOCUMENT = "no_document"
-# Up to this many distinct ids per micro-batch, the item lookup pushes the ids into
-# the item scan as an IN filter, so Parquet skips row groups whose id range holds
-# none of them; above it the lookup is a plain join.
-LOOKUP_IN_LIMIT = 10_000
-
-
-def _documents_for(positions: DataFrame, items: DataFrame) -> DataFrame:
-    """Non-null item documents, narrowed to the ids on this batch's pages when they are few."""
-    docs = items.where(F.col("body").isNotNull()).select("id", "body")
-    wanted = positions.select("id").distinct().limit(LOOKUP_IN_LIMIT + 1).collect()
-    if len(wanted) <= LOOKUP_IN_LIMIT:
-        ids = sorted({int(r.id) for r in wanted if r.id is not None})
-        if not ids:
-            return docs.limit(0)
-        # One SQL predicate rather than one literal per id keeps planning cheap.
-        return docs.where(F.expr(f"id IN ({', '.join(map(str, ids))})"))
-    return docs
 
 
 def page_documents(polls: DataFrame, items: DataFrame, wrap: str = "head",
@@ -62,7 +45,8 @@ def page_documents(polls: DataFrame, items: DataFrame, wrap: str = "head",
     valid = parsed.where(F.col("ids").isNotNull())
     bounds = lists.page_bounds(valid, wrap, page_size).select("producer", "poll", "page_start")
     positions = lists.page_positions(valid, wrap, page_size).join(bounds, ["producer", "poll"])
-    return positions.join(_documents_for(positions, items), "id", "left")
+    documents = items.where(F.col("body").isNotNull()).select("id", "body")
+    return positions.join(documents, "id", "left")
 
 
 def split_messages(joined: DataFrame) -> tuple[DataFrame, DataFrame]:

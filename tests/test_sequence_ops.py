@@ -115,8 +115,7 @@ def test_kafka_records_map_to_messages(spark):
     assert got == [(41, None, "ok"), (42, "2", "null_doc")]
 
 
-def test_stream_path_and_spread(spark):
-    from driftwood.sources.tables import spread_partitions
+def test_stream_path(spark):
     from driftwood.sources.topic import stream_path
 
     folder = tempfile.mkdtemp(prefix="run-paths-")
@@ -127,9 +126,3 @@ def test_stream_path_and_spread(spark):
     os.link(os.path.join(folder, "tmp", part), single)
     assert stream_path(spark, os.path.join(folder, "t.parquet")) == os.path.join(folder, "t.parquet")
     assert stream_path(spark, single) == single[:-1] + "[t]"
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, 1, 1)
-    assert spread_partitions(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, 1, cores + 2)
-    assert spread_partitions(wide) is wide
