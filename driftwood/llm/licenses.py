@@ -68,7 +68,6 @@ FAMILIES = ("", *NOTICES)  # class numbers; 0 is no licence
 FEATURES = 1 << 14
 ORDINARY_DOCUMENTS = 500
 LEAST_SHARED = 0.5
-_TERMS = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
 
 
 def pairs_of(text: Column) -> Column:
@@ -83,6 +82,12 @@ def terms_of(text: Column) -> Column:
     return F.concat(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), pairs_of(text))
 
 
+def with_features(texts: DataFrame) -> DataFrame:
+    """Add ``features``, the hashed terms of ``text`` as a sparse vector of zeros and ones."""
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
+    return hashing.transform(evaluate_once(texts.withColumn("terms", terms_of(F.col("text")))))
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``paragraph`` (from 0) and its ``text`` for every line of every document."""
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
@@ -102,8 +107,7 @@ def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS)
     some = docs.where("text is not null").orderBy(F.xxhash64("doc_id", "text")).limit(ordinary_documents)
     ordinary = paragraphs(some).where(~shared_wording(F.col("text"), [t for ts in NOTICES.values() for t in ts], LEAST_SHARED)) \
         .select(F.lit(0.0).alias("label"), "text", (F.xxhash64("text") % 2 == 0).alias("learn"))
-    ordinary = _TERMS.transform(ordinary.withColumn("terms", terms_of(F.col("text")))).persist()
-    known = _TERMS.transform(notices.withColumn("terms", terms_of(F.col("text"))))
+    ordinary, known = with_features(ordinary).persist(), with_features(notices)
     rows = known.select("label", "features", F.lit(5.0).alias("weight")) \
         .union(ordinary.where("learn").select("label", "features", F.lit(0.1).alias("weight")))
     model = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, maxIter=60, weightCol="weight").fit(rows)
@@ -123,8 +127,7 @@ def find_notices(docs: DataFrame, model: LogisticRegressionModel, least: float)
 
     A null or empty text has none. Each row of a repeated document has its own.
     """
-    terms = evaluate_once(paragraphs(docs).where("length(text) > 0").withColumn("terms", terms_of(F.col("text"))))
-    scored = model.setProbabilityCol("probability").transform(_TERMS.transform(terms))
+    scored = model.transform(with_features(paragraphs(docs).where("length(text) > 0")))
     chances = evaluate_once(scored.select("doc_id", "paragraph", "text", vector_to_array("probability").alias("chances")))
     licence = F.slice("chances", 2, len(NOTICES))
     family = F.array_position(licence, F.array_max(licence)).cast("int")
