@@ -61,8 +61,10 @@ def repeated_words(words: DataFrame, window: int = WINDOW) -> DataFrame:
     return ordered.select(*others, F.coalesce(counted, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def rule_figures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and what the fixed rules count in its text; all are zero for a null text.
+def text_figures(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """``doc_id``, its ``score`` and what the fixed rules count in its text; all zero for a null text.
+
+    Each text is split into words once, for the score and the rules together.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the text.
     """
@@ -73,16 +75,15 @@ def rule_figures(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols")))
     return repeated_words(split.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "doc_id", mean_ratio(ratios).alias("score"), F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "words"))
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Hash buckets of a text's words and pairs of neighbouring words."""
-    words = words_of(text)
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(
+def ngram_buckets() -> Column:
+    """Hash buckets of the words in column ``words`` and of their pairs of neighbours."""
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.when(
         b.isNotNull(), F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int")))
-    singles = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    singles = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
     return F.concat(singles, F.filter(pairs, lambda b: b.isNotNull()))
 
 
@@ -92,7 +93,8 @@ def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
     Every bucket counts once more than it occurs. Without any trusted text all are zero.
     """
     def counts(docs: DataFrame, name: str) -> DataFrame:
-        return docs.select(F.explode(ngram_buckets(F.col("text"))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+        words = evaluate_once(docs.select(words_of(F.col("text")).alias("words")))
+        return words.select(F.explode(ngram_buckets()).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
 
     both = corpus.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")) \
         .join(counts(corpus, "all"), "bucket", "left").join(counts(trusted, "good"), "bucket", "left").fillna(0)
@@ -103,10 +105,10 @@ def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
     return [math.log((r["good"] + 1) / (n_good + BUCKETS)) - math.log((r["all"] + 1) / (n_all + BUCKETS)) for r in rows]
 
 
-def mean_ratio(text: Column, ratios: list[float]) -> Column:
-    """The mean log-likelihood ratio of a text's n-grams; 0 if it has none."""
+def mean_ratio(ratios: list[float]) -> Column:
+    """The mean log-likelihood ratio of the n-grams of ``words``; 0 if there are none."""
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")  # folded into one constant
-    sums = F.aggregate(ngram_buckets(text), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")), lambda s, b: F.struct(
+    sums = F.aggregate(ngram_buckets(), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")), lambda s, b: F.struct(
         (s["sum"] + F.get(table, b)).alias("sum"), (s["n"] + 1).alias("n")))
     return F.aggregate(F.array(sums), F.lit(0.0), lambda _, s: F.coalesce(F.try_divide(s["sum"], s["n"]), F.lit(0.0)))
 
@@ -118,12 +120,9 @@ def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE)
     of 8 that repeat. Of the others those with at least ``least_score`` are kept. Repeated
     rows are each judged.
     """
-    score = mean_ratio(F.col("text"), likelihood_ratios(docs, trusted))
-    scored = docs.select(F.struct("doc_id", score.alias("score")).alias("doc_id"), "text")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    figures = rule_figures(scored).withColumn("base_failed", failed)
-    return figures.select("doc_id.*", *(c for c in figures.columns if c != "doc_id")) \
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
+    figures = text_figures(docs, likelihood_ratios(docs, trusted)).withColumn("base_failed", failed)
+    return figures.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
