@@ -108,9 +108,8 @@ def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
 def mean_ratio(ratios: list[float]) -> Column:
     """The mean log-likelihood ratio of the n-grams of ``words``; 0 if there are none."""
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")  # folded into one constant
-    sums = F.aggregate(ngram_buckets(), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")), lambda s, b: F.struct(
-        (s["sum"] + F.get(table, b)).alias("sum"), (s["n"] + 1).alias("n")))
-    return F.aggregate(F.array(sums), F.lit(0.0), lambda _, s: F.coalesce(F.try_divide(s["sum"], s["n"]), F.lit(0.0)))
+    total = F.aggregate(ngram_buckets(), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    return F.when(F.size("words") > 0, total / (2 * F.size("words") - 1)).otherwise(0.0)
 
 
 def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
