@@ -109,8 +109,8 @@ def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS)
         .select(F.lit(0.0).alias("label"), "text", (F.xxhash64("text") % 2 == 0).alias("learn"))
     ordinary, known = with_features(ordinary).persist(), with_features(notices)
     rows = known.select("label", "features", F.lit(5.0).alias("weight")) \
-        .union(ordinary.where("learn").select("label", "features", F.lit(0.1).alias("weight")))
-    model = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, maxIter=60, weightCol="weight").fit(rows)
+        .union(ordinary.where("learn").select("label", "features", F.lit(0.1).alias("weight"))).coalesce(1)  # a few thousand lines
+    model = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, maxIter=30, weightCol="weight").fit(rows)
     highest = model.transform(ordinary.where("not learn")).agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
     ordinary.unpersist()
     return model, max(0.5, highest or 0.0)
