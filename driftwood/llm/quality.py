@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.ngrams import hashed_words, joined_pairs
 from driftwood.operators.barrier import evaluate_once
 from driftwood.sources.tables import read_table
 
@@ -27,24 +28,25 @@ TRUSTED_DOCUMENTS = 5_000
 LEAST_SCORE = -0.06
 
 
-def words_of(text: Column) -> Column:
-    """Words parted by ASCII white space; none for a null text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
+def with_hashes(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``words``, parted by ASCII white space, and hashes of them and of neighbouring ``pairs``.
+
+    A null text has none.
+    """
+    words = F.array_remove(F.split(F.coalesce("text", F.lit("")), BLANKS), "")
+    return docs.withColumn("words", words).withColumn("hashes", hashed_words(F.col("words"))) \
+        .withColumn("pairs", joined_pairs("hashes", 1)).drop("text")
 
 
-def repeated_words(words: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Replace ``words`` by ``n_repeat_words``: those inside a run of ``window`` words that occurs again.
+def repeated_words(words: DataFrame) -> DataFrame:
+    """Replace word ``pairs`` by ``n_repeat_words``: words inside a run of ``WINDOW`` words that occurs again.
 
-    Runs are compared by a 64-bit hash. Only texts with an equal pair are looked at
+    Runs are compared by a 64-bit hash. Only texts with an equal pair of runs are looked at
     further: their runs are sorted by hash, which puts equal ones side by side, and the
     positions found are then walked in order to count each word once.
     """
-    n = F.size("words")
-    hashes = F.when(n >= window, F.transform(
-        F.sequence(F.lit(0), F.greatest(n - window, F.lit(0))),
-        lambda i: F.xxhash64(*(F.get("words", i + k) for k in range(window))))).otherwise(F.array().cast("array<long>"))
-    others = [c for c in words.columns if c != "words"]
-    hashed = evaluate_once(words.select(*others, hashes.alias("__runs")))
+    others, window = [c for c in words.columns if c != "pairs"], WINDOW
+    hashed = words.withColumn("__fours", joined_pairs("pairs", 2)).select(*others, joined_pairs("__fours", 4).alias("__runs"))
     repeats = F.size(F.array_distinct("__runs")) < F.size("__runs")
     placed = F.array_sort(F.transform("__runs", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     ordered = evaluate_once(hashed.select(*others, F.when(repeats, placed).alias("__placed")))
@@ -70,21 +72,17 @@ def text_figures(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
-    split = evaluate_once(docs.select(
-        "doc_id", words_of(F.col("text")).alias("words"), lines.alias("lines"),
-        F.length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols")))
+    symbols = (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long")
+    split = with_hashes(docs.select("doc_id", "text", lines.alias("lines"), symbols.alias("n_symbols")))
     return repeated_words(split.select(
-        "doc_id", mean_ratio(ratios).alias("score"), F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "words"))
+        "doc_id", mean_ratio(ratios).alias("score"), F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"), "n_symbols",
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "pairs"))
 
 
-def ngram_buckets() -> Column:
-    """Hash buckets of the words in column ``words`` and of their pairs of neighbours."""
-    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.when(
-        b.isNotNull(), F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int")))
-    singles = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    return F.concat(singles, F.filter(pairs, lambda b: b.isNotNull()))
+def bucket(ngram: Column) -> Column:
+    """The bucket that a hashed word or word pair is counted in."""
+    return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
 def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
@@ -93,8 +91,8 @@ def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
     Every bucket counts once more than it occurs. Without any trusted text all are zero.
     """
     def counts(docs: DataFrame, name: str) -> DataFrame:
-        words = evaluate_once(docs.select(words_of(F.col("text")).alias("words")))
-        return words.select(F.explode(ngram_buckets()).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+        ngrams = with_hashes(docs.select("text")).select(F.explode(F.concat("hashes", "pairs")).alias("ngram"))
+        return ngrams.groupBy(bucket(F.col("ngram")).alias("bucket")).agg(F.count("*").alias(name))
 
     both = corpus.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")) \
         .join(counts(corpus, "all"), "bucket", "left").join(counts(trusted, "good"), "bucket", "left").fillna(0)
@@ -106,10 +104,10 @@ def likelihood_ratios(corpus: DataFrame, trusted: DataFrame) -> list[float]:
 
 
 def mean_ratio(ratios: list[float]) -> Column:
-    """The mean log-likelihood ratio of the n-grams of ``words``; 0 if there are none."""
+    """The mean log-likelihood ratio of the words and word pairs in ``hashes`` and ``pairs``; 0 if there are none."""
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")  # folded into one constant
-    total = F.aggregate(ngram_buckets(), F.lit(0.0), lambda s, b: s + F.get(table, b))
-    return F.when(F.size("words") > 0, total / (2 * F.size("words") - 1)).otherwise(0.0)
+    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda s, h: s + F.get(table, bucket(h)))
+    return F.when(F.size("hashes") > 0, total / (2 * F.size("hashes") - 1)).otherwise(0.0)
 
 
 def judge(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
