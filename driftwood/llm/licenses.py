@@ -9,12 +9,14 @@ share wording with a known notice of that family.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftwood.llm.ngrams import hashed_words, joined_pairs
 from driftwood.operators.barrier import evaluate_once
 from driftwood.sources.tables import read_table
 
@@ -70,22 +72,23 @@ ORDINARY_DOCUMENTS = 500
 LEAST_SHARED = 0.5
 
 
-def pairs_of(text: Column) -> Column:
-    """Neighbouring words of a text, without case and punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                      lambda a, b: F.concat_ws(" ", a, b))
+class NoticeModel(NamedTuple):
+    """The weights that are not zero, and the wording of known notices."""
 
+    places: list[int]  # for every feature its place in the weights, 0 if it has none
+    weights: list[list[float]]  # for every class
+    intercepts: list[float]
+    wording: dict[str, list[int]]  # for every family the hashed word pairs of its notices
 
-def terms_of(text: Column) -> Column:
-    """The words of a text and its pairs of neighbouring words."""
-    return F.concat(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), pairs_of(text))
 
+def with_terms(texts: DataFrame) -> DataFrame:
+    """Add the hashed word ``pairs`` of ``text`` and its ``terms``: feature numbers of words and pairs.
 
-def with_features(texts: DataFrame) -> DataFrame:
-    """Add ``features``, the hashed terms of ``text`` as a sparse vector of zeros and ones."""
-    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
-    return hashing.transform(evaluate_once(texts.withColumn("terms", terms_of(F.col("text")))))
+    Case and punctuation do not count.
+    """
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+    return texts.withColumn("__words", hashed_words(words)).withColumn("pairs", joined_pairs("__words", 1)).withColumn(
+        "terms", F.array_distinct(F.transform(F.concat("__words", "pairs"), lambda h: F.pmod(h, F.lit(FEATURES)).cast("int")))).drop("__words")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -93,7 +96,39 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
 
 
-def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> tuple[LogisticRegressionModel, float]:
+def constant(values: list, kind: str) -> Column:
+    """A list as one constant, however long."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def with_chances(texts: DataFrame, model: NoticeModel) -> DataFrame:
+    """Replace ``terms`` by ``chances``, the probability of each class."""
+    known = F.filter(F.transform("terms", lambda t: F.get(constant(model.places, "int"), t)), lambda place: place > 0)
+    others = [c for c in texts.columns if c != "terms"]
+
+    def margin(start: float, weights: list[float]) -> Column:
+        return F.aggregate("__known", F.lit(start), lambda s, place: s + F.get(constant(weights, "double"), place))
+
+    margins = F.array(*map(margin, model.intercepts, model.weights))
+    powers = F.transform("__margins", lambda m: F.exp(m - F.array_max("__margins")))
+    total = F.aggregate("__powers", F.lit(0.0), lambda s, p: s + p)
+    return texts.select(*others, known.alias("__known")).select(*others, margins.alias("__margins")) \
+        .select(*others, powers.alias("__powers")).select(*others, "__powers", total.alias("__total")) \
+        .select(*others, F.transform("__powers", lambda p: p / F.col("__total")).alias("chances"))
+
+
+def licence_chance() -> Column:
+    """The probability that a text with ``chances`` is a notice of any family."""
+    return 1 - F.get("chances", F.lit(0))
+
+
+def shares_wording(wording: list[int], least: float = LEAST_SHARED) -> Column:
+    """Whether at least this share of the word ``pairs`` is in the given ones; false without a pair."""
+    pairs = F.array_distinct("pairs")
+    return (F.size(pairs) > 0) & (F.size(F.array_intersect(pairs, constant(wording, "long"))) >= least * F.size(pairs))
+
+
+def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> tuple[NoticeModel, float]:
     """The classifier, and the probability from which it is to be believed.
 
     Ordinary paragraphs come from at most ``ordinary_documents`` documents, chosen by a hash
@@ -101,43 +136,44 @@ def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS)
     Half of them are learned from. The least probability is the largest licence
     probability among the others, and at least a half.
     """
-    spark = docs.sparkSession
-    notices = spark.createDataFrame(
-        [(float(FAMILIES.index(f)), text) for f, texts in NOTICES.items() for text in texts], "label double, text string")
+    rows = [F.struct(F.lit(float(FAMILIES.index(f))).alias("label"), F.lit(t).alias("text")) for f, texts in NOTICES.items() for t in texts]
+    notices = with_terms(docs.sparkSession.range(1).select(F.inline(F.array(*rows))))
+    wording: dict[str, list[int]] = {family: [] for family in NOTICES}
+    for notice in notices.select("label", "pairs").collect():  # the rows of NOTICES
+        wording[FAMILIES[int(notice["label"])]] += notice["pairs"]
     some = docs.where("text is not null").orderBy(F.xxhash64("doc_id", "text")).limit(ordinary_documents)
-    ordinary = paragraphs(some).where(~shared_wording(F.col("text"), [t for ts in NOTICES.values() for t in ts], LEAST_SHARED)) \
-        .select(F.lit(0.0).alias("label"), "text", (F.xxhash64("text") % 2 == 0).alias("learn"))
-    ordinary, known = with_features(ordinary).persist(), with_features(notices)
-    rows = known.select("label", "features", F.lit(5.0).alias("weight")) \
-        .union(ordinary.where("learn").select("label", "features", F.lit(0.1).alias("weight"))).coalesce(1)  # a few thousand lines
-    model = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, maxIter=30, weightCol="weight").fit(rows)
-    highest = model.transform(ordinary.where("not learn")).agg(F.max(1 - vector_to_array("probability")[0])).first()[0]
+    lines = evaluate_once(with_terms(paragraphs(some)))
+    ordinary = lines.where(~shares_wording(sum(wording.values(), []))) \
+        .select("terms", "pairs", (F.xxhash64("text") % 2 == 0).alias("learn")).persist()
+    examples = notices.select("label", "terms", F.lit(5.0).alias("weight")) \
+        .union(ordinary.where("learn").select(F.lit(0.0), "terms", F.lit(0.1))).coalesce(1)  # a few thousand lines
+    vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(FEATURES)], inputCol="terms", outputCol="features") \
+        .setBinary(True).transform(examples.withColumn("terms", F.col("terms").cast("array<string>")))
+    fitted = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, maxIter=30, weightCol="weight").fit(vectors)
+    weights = fitted.coefficientMatrix.toArray()
+    used = weights.any(axis=0).nonzero()[0]
+    places = [0] * FEATURES
+    for place, feature in enumerate(used, 1):
+        places[feature] = place
+    model = NoticeModel(places, [[0.0, *row] for row in weights[:, used].tolist()], fitted.interceptVector.toArray().tolist(), wording)
+    highest = with_chances(ordinary.where("not learn"), model).agg(F.max(licence_chance())).first()[0]
     ordinary.unpersist()
     return model, max(0.5, highest or 0.0)
 
 
-def shared_wording(text: Column, notices: list[str], least: float) -> Column:
-    """Whether at least this share of a text's word pairs is in the notices; false without a pair."""
-    pairs, known = F.array_distinct(pairs_of(text)), F.array_distinct(F.flatten(F.array(*(pairs_of(F.lit(n)) for n in notices))))
-    return (F.size(pairs) > 0) & (F.size(F.array_intersect(pairs, known)) >= least * F.size(pairs))
-
-
-def find_notices(docs: DataFrame, model: LogisticRegressionModel, least: float) -> DataFrame:
+def find_notices(docs: DataFrame, model: NoticeModel, least: float) -> DataFrame:
     """``doc_id``, ``paragraph``, ``family``, ``probability`` and ``text`` of every licence notice.
 
     A null or empty text has none. Each row of a repeated document has its own.
     """
-    scored = model.transform(with_features(paragraphs(docs).where("length(text) > 0")))
-    chances = evaluate_once(scored.select("doc_id", "paragraph", "text", vector_to_array("probability").alias("chances")))
+    scored = evaluate_once(with_chances(with_terms(paragraphs(docs).where("length(text) > 0")), model))
     licence = F.slice("chances", 2, len(NOTICES))
-    family = F.array_position(licence, F.array_max(licence)).cast("int")
-    likely = chances.where(1 - F.get("chances", F.lit(0)) > least).select(
-        "doc_id", "paragraph", F.element_at(F.array(*map(F.lit, NOTICES)), family).alias("family"),
-        (1 - F.get("chances", F.lit(0))).alias("probability"), "text")
+    family = F.element_at(F.array(*map(F.lit, NOTICES)), F.array_position(licence, F.array_max(licence)).cast("int"))
+    likely = evaluate_once(scored.where(licence_chance() > least).withColumn("family", family))
     confirmed = F.lit(False)
-    for name, notices in NOTICES.items():
-        confirmed |= (F.col("family") == name) & shared_wording(F.col("text"), list(notices), LEAST_SHARED)
-    return likely.where(confirmed)
+    for name, wording in model.wording.items():
+        confirmed |= (F.col("family") == name) & shares_wording(wording)
+    return likely.where(confirmed).select("doc_id", "paragraph", "family", licence_chance().alias("probability"), "text")
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
