@@ -20,6 +20,8 @@ NULL_DOC = "null_doc"
 MALFORMED = "malformed"
 NO_AUTHOR = "no_author"
 OK = "ok"
+# Stands for a field when a document is not one JSON object at all.
+BAD_JSON = "bad_json"
 STATUSES = (OK, NO_AUTHOR, MALFORMED, NULL_DOC)
 
 # The nine fields of a post and their SQL types.
@@ -120,6 +122,26 @@ def decode_post_columns(df: DataFrame, text_col: str = "value") -> DataFrame:
     return out.drop("_j", *[f"_k_{n}" for n in STRING_FIELDS])
 
 
+def wrong_field(text: Column) -> Column:
+    """What makes a malformed document so: the first field with a wrong type, or ``bad_json``.
+
+    Fields are tried in the order of ``POST_FIELD_TYPES``, each with the type it is decoded
+    to, and only until one is found. Meant for the few texts that did not decode.
+    """
+    def read(name: str, kind: str) -> Column:
+        return F.from_json(text, f"`{name}` {kind}, _corrupt_record string", POST_JSON_OPTIONS)
+
+    def is_wrong(name: str) -> Column:
+        if name in STRING_FIELDS:
+            return ~F.schema_of_variant(read(name, "variant")[name]).isin("STRING", "VOID")
+        return read(name, POST_FIELD_TYPES[name])["_corrupt_record"].isNotNull()
+
+    broken = read("by", "variant")["_corrupt_record"].isNotNull() | ~starts_as_object(text) | ~is_one_value(text)
+    return F.coalesce(
+        F.when(broken, F.lit(BAD_JSON)), *[F.when(is_wrong(n), F.lit(n)) for n in POST_FIELD_TYPES], F.lit(BAD_JSON)
+    )
+
+
 def strip_line_breaks(text: Column) -> Column:
     """Remove every CR and LF, joining a document's lines with no separator."""
     return F.regexp_replace(text, "[\r\n]", "")

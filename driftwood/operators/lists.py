@@ -8,6 +8,8 @@ A poll is valid when its body is a JSON array of 64-bit integers; a rank is the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,23 +116,20 @@ def page_bounds(polls: DataFrame, wrap: str = "head", page_size: int = PAGE_SIZE
     )
 
 
-def page_positions(polls: DataFrame, wrap: str = "head", page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per page position: (producer, poll, ts, rank, id).
+def page_positions(polls: DataFrame, wrap: str = "head", page_size: int = PAGE_SIZE,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """One row per page position: (producer, poll, ts, rank, id), its ``page_offset`` and ``keep``.
 
     Only the page's slice of each list is exploded, never the whole list.
     """
-    bounded = page_bounds(polls, wrap, page_size)
-    sliced = bounded.select(
-        "producer", "poll", "ts", "page_start",
-        F.slice("ids", F.col("page_start") + 1, F.col("page_end") - F.col("page_start")).alias("page"),
-    )
-    exploded = sliced.select(
-        "producer", "poll", "ts", "page_start", F.posexplode("page").alias("offset", "id")
+    page = F.slice("ids", F.col("page_start") + 1, F.col("page_end") - F.col("page_start"))
+    exploded = page_bounds(polls, wrap, page_size).select(
+        "producer", "poll", "ts", "page_start", *keep, F.posexplode(page).alias("page_offset", "id")
     )
     return exploded.select(
         "producer", "poll", "ts",
-        (F.col("page_start") + F.col("offset")).cast("int").alias("rank"),
-        "id",
+        (F.col("page_start") + F.col("page_offset")).cast("int").alias("rank"),
+        "id", "page_offset", *keep,
     )
 
 
@@ -156,16 +155,23 @@ def poll_page_coverage(positions: DataFrame, items: DataFrame) -> DataFrame:
     return per_poll.withColumn("missing", (F.col("page_ids") - F.col("found")).cast("int"))
 
 
-def poll_id_stats(ranked: DataFrame) -> DataFrame:
-    """Per id and poll: least rank and the poll's ts (an id may repeat inside one list)."""
-    return ranked.groupBy("id", "producer", "poll").agg(
-        F.min("rank").alias("rank"), F.first("ts").alias("ts")
+def listed_ids(polls: DataFrame) -> DataFrame:
+    """One row per distinct id of each poll: (ts, id, rank), with the best of its ranks.
+
+    Repeats are dropped inside each list, so polls per id can be counted without
+    first shuffling every listed id to find them.
+    """
+    distinct = F.array_distinct("ids")
+    all_ranks = F.transform("ids", lambda x, i: F.struct(x.alias("id"), i.alias("rank")))
+    first_ranks = F.transform(
+        distinct, lambda x: F.struct(x.alias("id"), (F.array_position("ids", x) - 1).cast("int").alias("rank"))
     )
+    entries = F.when(F.size(distinct) == F.size("ids"), all_ranks).otherwise(first_ranks)
+    return polls.select("ts", F.inline(entries))
 
 
-def rank_history(ranked: DataFrame) -> DataFrame:
-    per_poll = poll_id_stats(ranked)
-    return per_poll.groupBy("id").agg(
+def rank_history(polls: DataFrame) -> DataFrame:
+    return listed_ids(polls).groupBy("id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.min("rank").cast("int").alias("best_rank"),
         F.min("ts").alias("first_ts"),
@@ -173,43 +179,27 @@ def rank_history(ranked: DataFrame) -> DataFrame:
     )
 
 
-def missing_items(ranked: DataFrame, items: DataFrame) -> DataFrame:
+def missing_items(polls: DataFrame, items: DataFrame) -> DataFrame:
     """Ids listed anywhere in a valid poll that have no fetched item row."""
-    per_poll = poll_id_stats(ranked)
-    listed = per_poll.groupBy("id").agg(
+    listed = listed_ids(polls).groupBy("id").agg(
         F.count(F.lit(1)).alias("polls"), F.min("rank").cast("int").alias("best_rank")
     )
     return listed.join(items.select("id"), on="id", how="left_anti")
 
 
-def list_churn(polls: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Ids entering and leaving the list between a producer's consecutive valid polls."""
-    poll_keys = polls.select("producer", "poll")
-    with_prev = previous_in_key(poll_keys, ["producer"], "poll", ["poll"], POLL_CHUNK)
-    pairs = with_prev.where(F.col("prev_poll").isNotNull())
+def list_churn(polls: DataFrame) -> DataFrame:
+    """Distinct ids entering and leaving the list between a producer's consecutive valid polls.
 
-    ids = ranked.select("producer", "poll", "id").distinct()
-    current = ids.join(pairs.select("producer", "poll"), on=["producer", "poll"], how="inner")
-    # The previous poll's ids, re-keyed to the poll that follows it.
-    earlier = ids.join(
-        pairs.select("producer", F.col("prev_poll").alias("poll"), F.col("poll").alias("next_poll")),
-        on=["producer", "poll"],
-        how="inner",
-    ).select("producer", F.col("next_poll").alias("poll"), "id")
-
-    both = current.withColumn("_now", F.lit(1)).join(
-        earlier.withColumn("_before", F.lit(1)), on=["producer", "poll", "id"], how="full_outer"
-    )
-    counts = both.groupBy("producer", "poll").agg(
-        F.count(F.when(F.col("_before").isNull(), F.lit(1))).alias("entered"),
-        F.count(F.when(F.col("_now").isNull(), F.lit(1))).alias("left"),
-    )
-    return pairs.join(counts, on=["producer", "poll"], how="left").select(
+    Each poll meets the previous poll's whole list, so no id is shuffled on its own.
+    """
+    lists = polls.select("producer", "poll", "ids")
+    with_prev = previous_in_key(lists, ["producer"], "poll", ["poll", "ids"], POLL_CHUNK)
+    return with_prev.where(F.col("prev_poll").isNotNull()).select(
         "producer",
         "poll",
         "prev_poll",
-        F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
-        F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
+        F.size(F.array_except("ids", "prev_ids")).cast("bigint").alias("entered"),
+        F.size(F.array_except("prev_ids", "ids")).cast("bigint").alias("left"),
     )
 
 

@@ -259,3 +259,11 @@ def reject_summary_daily(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("id").alias("posts"),
     )
+
+
+def reject_fields_daily(decoded: DataFrame) -> DataFrame:
+    """Malformed messages per UTC day and first wrong field; ``decoded`` must carry ``value``."""
+    malformed = decoded.where(F.col("status") == docs.MALFORMED)
+    return malformed.groupBy(
+        utc_day(F.col("ts")).alias("day"), docs.wrong_field(F.col("value")).alias("field")
+    ).agg(F.count(F.lit(1)).alias("messages"))

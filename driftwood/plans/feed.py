@@ -199,3 +199,8 @@ def approx_heavy_ids_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each UTC day were rejected as malformed or without an author."""
     return posts.reject_summary_daily(decoded(spark, data_dir))
+
+
+def reject_fields_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed messages per UTC day and the field that made them so."""
+    return posts.reject_fields_daily(posts.decode_messages(messages(spark, data_dir), keep=("value",)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.operators import lists
+from driftwood.operators import latency, lists, posts
+from driftwood.plans import feed
 from driftwood.sources.fetch import fetch_documents
 from driftwood.sources.tables import read_table
 
@@ -73,19 +74,17 @@ def item_urls(spark: SparkSession, data_dir: str, base: str = DEFAULT_ITEM_BASE)
 
 def missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed ids with no fetched document, with how often and how high they were listed."""
-    ranked = lists.ranked_ids(valid_polls(spark, data_dir))
-    return lists.missing_items(ranked, items(spark, data_dir))
+    return lists.missing_items(valid_polls(spark, data_dir), items(spark, data_dir))
 
 
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id: polls listing it, best rank and first and last time seen."""
-    return lists.rank_history(lists.ranked_ids(valid_polls(spark, data_dir)))
+    return lists.rank_history(valid_polls(spark, data_dir))
 
 
 def list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids entering and leaving a producer's list between consecutive valid polls."""
-    polls = valid_polls(spark, data_dir)
-    return lists.list_churn(polls, lists.ranked_ids(polls))
+    return lists.list_churn(valid_polls(spark, data_dir))
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +97,12 @@ def poll_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.poll_page_coverage(head_page_positions(spark, data_dir), items(spark, data_dir))
 
 
+def poll_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per poll: the first message with a document of its page, and the seconds until it came."""
+    messages = posts.scored(feed.decoded(spark, data_dir))
+    return latency.poll_latency(head_page_positions(spark, data_dir), messages)
+
+
 def document_fetch(spark: SparkSession, data_dir: str, base: str = DEFAULT_ITEM_BASE,
                    timeout: float = 10.0) -> DataFrame:
     """Fetch every page position's item URL in parallel; each row gets a body or an error."""
