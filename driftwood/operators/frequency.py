@@ -27,9 +27,14 @@ def _frequency_order(key: str, name: str = COUNT):
     return [F.col(name).desc(), F.col(key).asc_nulls_last()]
 
 
+def _in_order(groups: DataFrame, key: str, name: str) -> DataFrame:
+    numbered = with_positions(groups, _frequency_order(key, name))
+    return numbered.withColumn("position", F.col("position").cast("int"))
+
+
 def frequency_list(df: DataFrame, key: str, name: str = COUNT) -> DataFrame:
     """Every group, most frequent first, numbered by ``position`` from 1."""
-    return with_positions(count_by(df, key, name), _frequency_order(key, name))
+    return _in_order(count_by(df, key, name), key, name)
 
 
 def top_values(df: DataFrame, key: str, k: int, name: str = COUNT) -> DataFrame:
@@ -44,4 +49,4 @@ def repeated_values(df: DataFrame, key: str, name: str = COUNT) -> DataFrame:
 
 def repeated_values_ranked(df: DataFrame, key: str, name: str = COUNT) -> DataFrame:
     """Groups occurring more than once, most frequent first, numbered by ``position``."""
-    return with_positions(repeated_values(df, key, name), _frequency_order(key, name))
+    return _in_order(repeated_values(df, key, name), key, name)

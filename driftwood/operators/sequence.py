@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwood.session import ensure_checkpoint_dir
+
 _CHUNK = "_chunk"
 
 
@@ -110,27 +112,26 @@ def with_positions(
 ) -> DataFrame:
     """Number all rows 1, 2, ... in the given total order, without a single-task window.
 
-    Rows are range-partitioned by the order, numbered inside each partition, and
-    shifted by the row counts of the partitions before them. The count table has
-    one row per partition, so its size is fixed by ``partitions``.
+    Rows are range-partitioned and sorted by the order, and written once to the
+    checkpoint folder, so numbering and counting see the same partitions whatever
+    the optimiser does. Each row's place in its partition is shifted by the rows of the
+    partitions before; that table of counts has one row per partition.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Both uses below share this subtree, so Spark reuses one range exchange for them
-    # and they see the same partition ids.
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part").orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(in_part))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The id holds the partition number above 33 bits for the place inside it.
+    written = ranged.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    parted = written.withColumn("_part", F.shiftright("_id", 33))
+    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    out = local.join(F.broadcast(offsets), on="_part", how="inner")
-    return out.select(
-        (F.col("_local") + F.col("_offset")).cast("int").alias(name),
-        *[F.col(c) for c in df.columns],
-    )
+    out = parted.join(F.broadcast(offsets), on="_part", how="inner")
+    place = F.col("_id") - F.shiftleft("_part", 33) + 1
+    return out.select((place + F.col("_offset")).alias(name), *[F.col(c) for c in df.columns])
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

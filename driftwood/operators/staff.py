@@ -85,5 +85,5 @@ def report_lines(first_ids: DataFrame, by_sex: DataFrame, top_titles: DataFrame,
                         F.col("Count").cast("string")).alias("line"),
     )
     return s1.unionByName(s2).unionByName(s3).unionByName(s4).select(
-        F.col("section").cast("int").alias("section"), "position", "line"
+        F.col("section").cast("int").alias("section"), F.col("position").cast("int").alias("position"), "line"
     )

@@ -28,6 +28,8 @@ MESSAGE_SCHEMA = StructType(
         StructField("value", StringType()),
     ]
 )
+# Bytes of topic files in one micro-batch; a larger backlog takes several.
+BYTES_PER_BATCH = 64 << 30
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -56,7 +58,8 @@ def read_topic_stream(
     """Subscribe to the topic as a stream of (seq, ts, key, value, ...) rows.
 
     ``files_per_batch`` (folder topic) and ``max_offsets_per_batch`` (Kafka) cap a
-    micro-batch, which keeps batches inside the trigger interval under a backlog.
+    micro-batch, which keeps batches inside the trigger interval under a backlog. A
+    folder topic without a cap on files takes up to ``BYTES_PER_BATCH`` of them.
     ``starting_offsets`` applies to a query's first start only; later starts resume
     from the checkpoint.
     """
@@ -73,6 +76,8 @@ def read_topic_stream(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(stream_path(spark, path))
 
 

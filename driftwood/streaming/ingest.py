@@ -219,17 +219,21 @@ def start_post_ingest(
     kafka_topic: str | None = None,
     processing_time: str | None = None,
     batch_hook=None,
+    starting_offsets: str = "earliest",
+    max_offsets_per_batch: int | None = None,
 ):
     """Start the ingest stream; returns the StreamingQuery.
 
     With ``processing_time`` (e.g. ``"2 seconds"``) it runs until stopped; without,
     it drains what is available and stops (``availableNow``). ``batch_hook`` is
-    called as ``hook(epoch)`` after each epoch's writes, for monitoring.
+    called as ``hook(epoch)`` after each epoch's writes, for monitoring. A Kafka topic is
+    read from ``starting_offsets`` at the first start, ``max_offsets_per_batch`` at a time.
     """
     store.create()
     stream = read_topic_stream(
         spark, topic_path, files_per_batch=files_per_batch,
         kafka_servers=kafka_servers, kafka_topic=kafka_topic,
+        starting_offsets=starting_offsets, max_offsets_per_batch=max_offsets_per_batch,
     )
 
     def process(batch: DataFrame, epoch: int) -> None:

@@ -8,8 +8,10 @@ de-duplication state, so a poll publishes once however often it arrives.
 
 Each epoch's messages overwrite only that epoch's folder, so a replayed epoch
 rewrites identical files rather than adding to them. Messages get a ``seq`` that
-orders them by poll time and page position: ``unix_micros(ts) * 1024 + offset in
-page`` (pages are at most 1024 positions).
+orders them by epoch, then poll time, then page position.
+
+With Kafka servers given, messages go to a Kafka topic instead. Kafka keeps what a
+failed epoch had already sent, so a replay can repeat messages there.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from driftwood.functions.documents import strip_line_breaks
 from driftwood.operators import lists
-from driftwood.sources.topic import stream_path
+from driftwood.operators.barrier import evaluate_once
+from driftwood.operators.sequence import with_positions
+from driftwood.sources.topic import publish, stream_path
 
 SNAPSHOT_SCHEMA = StructType(
     [
@@ -32,29 +36,31 @@ SNAPSHOT_SCHEMA = StructType(
         StructField("body", StringType()),
     ]
 )
-MAX_PAGE = 1024
+# An epoch's messages are numbered below this; the next epoch's start from it.
+EPOCH_SEQS = 1 << 40
 NO_DOCUMENT = "no_document"
 
 
 def page_documents(polls: DataFrame, items: DataFrame, wrap: str = "head",
                    page_size: int = lists.PAGE_SIZE) -> DataFrame:
-    """Every page position of the given distinct polls with its document (NULL when none)."""
-    if page_size > MAX_PAGE:
-        raise ValueError(f"page_size must be at most {MAX_PAGE}")
-    parsed = polls.withColumn("ids", lists.parse_id_list(F.col("body"))).withColumn("n", F.size("ids"))
-    valid = parsed.where(F.col("ids").isNotNull())
-    bounds = lists.page_bounds(valid, wrap, page_size).select("producer", "poll", "page_start")
-    positions = lists.page_positions(valid, wrap, page_size).join(bounds, ["producer", "poll"])
+    """Every page position of the given distinct polls with its document (NULL when none).
+
+    ``seq`` counts page positions from 0 in the order of the polls' times.
+    """
+    parsed = evaluate_once(polls.withColumn("ids", lists.parse_id_list(F.col("body"))).drop("body"))
+    valid = parsed.where(F.col("ids").isNotNull()).withColumn("n", F.size("ids"))
+    numbered = with_positions(valid, [F.col("ts"), F.col("producer"), F.col("poll")], "place")
+    positions = lists.page_positions(numbered, wrap, page_size, keep=("place",))
+    seq = (F.col("place") - 1) * page_size + F.col("page_offset")
     documents = items.where(F.col("body").isNotNull()).select("id", "body")
-    return positions.join(documents, "id", "left")
+    return positions.withColumn("seq", seq).drop("place", "page_offset").join(documents, "id", "left")
 
 
-def split_messages(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_messages(joined: DataFrame, epoch: int = 0) -> tuple[DataFrame, DataFrame]:
     """(messages, fetch errors) from page positions with their documents."""
-    seq = F.unix_micros("ts") * F.lit(MAX_PAGE) + (F.col("rank") - F.col("page_start"))
     messages = joined.where(F.col("body").isNotNull()).select(
         "producer", "poll", "rank", "id",
-        seq.alias("seq"),
+        (F.lit(epoch * EPOCH_SEQS) + F.col("seq")).alias("seq"),
         "ts",
         F.lit(None).cast("string").alias("key"),
         strip_line_breaks(F.col("body")).alias("value"),
@@ -65,36 +71,35 @@ def split_messages(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, errors
 
 
-def publish_polls(polls: DataFrame, items: DataFrame, topic_dir: str, errors_dir: str, epoch: int,
-                  wrap: str = "head", page_size: int = lists.PAGE_SIZE) -> None:
+def publish_polls(polls: DataFrame, items: DataFrame, topic_dir: str | None, errors_dir: str, epoch: int,
+                  wrap: str = "head", page_size: int = lists.PAGE_SIZE,
+                  kafka_servers: str | None = None, kafka_topic: str | None = None) -> None:
     """Publish one micro-batch of polls: messages to the topic, missing documents to errors.
 
-    The batch's positions are computed once and cached for the id lookup and both writes.
+    The batch's page positions are computed once and cached for both writes.
     """
-    cached = polls.persist()
+    joined = page_documents(polls, items, wrap, page_size).persist()
     try:
-        joined = page_documents(cached, items, wrap, page_size).persist()
-        try:
-            messages, errors = split_messages(joined)
-            messages.write.mode("overwrite").parquet(os.path.join(topic_dir, f"epoch={int(epoch)}"))
-            errors.write.mode("overwrite").parquet(os.path.join(errors_dir, f"epoch={int(epoch)}"))
-        finally:
-            joined.unpersist()
+        messages, errors = split_messages(joined, int(epoch))
+        folder = None if kafka_servers else os.path.join(topic_dir, f"epoch={int(epoch)}")
+        publish(messages, folder, kafka_servers, kafka_topic, mode="overwrite")
+        errors.write.mode("overwrite").parquet(os.path.join(errors_dir, f"epoch={int(epoch)}"))
     finally:
-        cached.unpersist()
+        joined.unpersist()
 
 
 def start_feed_publisher(spark: SparkSession, snapshots_path: str, items: DataFrame,
-                         topic_dir: str, errors_dir: str, checkpoint: str,
+                         topic_dir: str | None, errors_dir: str, checkpoint: str,
                          wrap: str = "head", page_size: int = lists.PAGE_SIZE,
-                         files_per_batch: int | None = None, processing_time: str | None = None):
+                         files_per_batch: int | None = None, processing_time: str | None = None,
+                         kafka_servers: str | None = None, kafka_topic: str | None = None):
     reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     polls = reader.parquet(stream_path(spark, snapshots_path)).dropDuplicates(["producer", "poll"])
 
     def process(batch: DataFrame, epoch: int) -> None:
-        publish_polls(batch, items, topic_dir, errors_dir, epoch, wrap, page_size)
+        publish_polls(batch, items, topic_dir, errors_dir, epoch, wrap, page_size, kafka_servers, kafka_topic)
 
     writer = polls.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

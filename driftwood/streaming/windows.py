@@ -7,8 +7,9 @@ windows still open, not by the history.
 
 A bounded replay ends with the last windows still open, since no later message
 arrives to move the watermark past them. :func:`hourly_status_counts` closes
-those from the input itself once the stream has drained: exactly the windows
-whose end lies beyond the final watermark, so nothing is emitted twice.
+those from the input itself once the stream has drained: the windows that start
+where the last emitted one ended, or later. What was emitted tells where that is, so
+another run on the same checkpoint gives the same windows.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.functions.timeparts import utc_hour
 from driftwood.operators.posts import decode_messages
 from driftwood.sources.topic import read_topic_stream
 
 WINDOW = "1 hour"
+WINDOWS_DDL = "window_start TIMESTAMP, window_end TIMESTAMP, status STRING, messages BIGINT"
 
 
 def _windowed_counts(decoded: DataFrame) -> DataFrame:
@@ -59,12 +60,9 @@ def hourly_status_counts(spark: SparkSession, topic_path: str, out_dir: str, che
         spark, topic_path, out_dir, checkpoint, watermark_delay, files_per_batch
     )
     query.awaitTermination()
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    emitted = spark.read.parquet(out_dir).select("window_start", "window_end", "status", "messages")
-    decoded = decode_messages(spark.read.parquet(topic_path))
-    if watermark:
-        end = utc_hour(F.col("ts")) + F.expr("INTERVAL 1 HOUR")
-        decoded = decoded.where(end > F.lit(watermark).cast("timestamp"))
-    open_windows = _windowed_counts(decoded)
-    return emitted.unionByName(open_windows)
+    emitted = spark.read.schema(WINDOWS_DDL).parquet(out_dir)
+    closed = emitted.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    messages = spark.read.parquet(topic_path)
+    if closed is not None:
+        messages = messages.where(F.col("ts") >= F.timestamp_micros(F.lit(closed)))
+    return emitted.unionByName(_windowed_counts(decode_messages(messages)))

@@ -71,6 +71,13 @@ def test_positions_and_top_k(spark):
     assert [(r.rank, r.name, r.n) for r in top] == [(i + 1, *expected[i]) for i in range(5)]
 
 
+def test_positions_are_unique_with_columns_outside_the_order(spark):
+    df = spark.range(200_000, numPartitions=6).select(F.hash("id").alias("h"), "id", F.repeat(F.lit("x"), 20).alias("extra"))
+    numbered = with_positions(df, [F.col("h"), F.col("id")], partitions=9)
+    row = numbered.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(row) == (200_000, 1, 200_000)
+
+
 def test_fetch_reads_file_urls_and_records_errors(spark):
     folder = tempfile.mkdtemp(prefix="run-fetch-")
     for i in range(3):

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import support
 
 from driftwood.plans import feed_sql, lists_sql, streams
+from driftwood.streaming import publish, windows
 
 
 def _compare(df, con, sql):
@@ -57,3 +60,22 @@ def test_running_avg_from_stream_store(spark):
     path = support.data_dir("odd")
     df = streams.running_avg_score(spark, path)
     _compare(df, support.duck(path), feed_sql.RUNNING_AVG_SCORE_SQL)
+
+
+def test_hourly_counts_are_the_same_when_run_again(spark, tmp_path):
+    topic = support.data_dir("odd") + "/feed_messages.parquet"
+    runs = [support.spark_rows(windows.hourly_status_counts(spark, topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+            for _ in range(2)]
+    support.assert_same_rows(*runs)
+
+
+def test_published_messages_are_in_the_order_of_polls(spark):
+    # Made-up polls of three items, two of them in the same microsecond.
+    polls = spark.createDataFrame(
+        [(0, p, dt.datetime(2026, 3, 2, 0, 0, s), "[3, 1, 2]") for p, s in (("a", 5), ("b", 5), ("c", 1))],
+        publish.SNAPSHOT_SCHEMA)
+    items = spark.createDataFrame([(1, "{}"), (2, None), (3, "{}")], "id long, body string")
+    messages, errors = publish.split_messages(publish.page_documents(polls, items, page_size=3), epoch=2)
+    got = [(r.producer, r.rank, r.seq - 2 * publish.EPOCH_SEQS) for r in messages.orderBy("seq").collect()]
+    assert got == [("c", 0, 0), ("c", 1, 1), ("a", 0, 3), ("a", 1, 4), ("b", 0, 6), ("b", 1, 7)]
+    assert errors.count() == 3
