@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwood.llm.token_counts import slices
-from driftwood.session import ensure_checkpoint_dir
+from driftwood.session import run_folder
 from driftwood.sources.tables import read_table
 
 LENGTH = 100
@@ -90,7 +90,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     a text count as documents in the order of a hash of the text; equal rows count once.
     Null ids come first. Null and short texts have no repeats.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = run_folder(docs.sparkSession, "passages")
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     key = f"doc_id {kind}, text_hash long"
@@ -116,6 +116,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     runs = filed.join(shared, "anchor").groupBy("doc_id", "text_hash") \
         .agg(F.array_distinct(F.collect_list(F.struct("anchor", "first", "last"))).alias("runs"))
 
+    def written(df: DataFrame, name: str) -> DataFrame:  # compressed, which a checkpoint is not
+        df.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
+
     def same(a: DataFrame, b: DataFrame) -> Column:
         return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
 
@@ -135,9 +139,9 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     [part.column(0).take(at), part.column(1).take(at), pa.array(anchor, pa.int64()), pa.array(start, pa.int64()),
                      pa.array(body, pa.binary())], names=["doc_id", "text_hash", "anchor", "start", "body"])
 
-    segments = distinct.mapInArrow(cut_out, f"{key}, anchor long, start long, body binary").checkpoint()
+    segments = written(distinct.mapInArrow(cut_out, f"{key}, anchor long, start long, body binary"), "segments")
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = segments.groupBy("anchor", "body").agg(F.min(place).alias("place")).select("anchor", "body", "place.*").checkpoint()
+    firsts = written(segments.groupBy("anchor", "body").agg(F.min(place).alias("place")).select("anchor", "body", "place.*"), "firsts")
     again = segments.join(firsts, same(segments, firsts) & (segments.start == firsts.start), "left_anti") \
         .select("doc_id", "text_hash", "start", (F.col("start") + F.octet_length("body")).alias("end"))
 
