@@ -6,7 +6,9 @@ windows mostly share that hash and travel together as one segment. Only hashes t
 occur more than once go further. A segment that equals an earlier one is a repeat as a
 whole. The others are put in suffix-array order, by doubling the compared length and
 sorting again only where suffixes still tie, and windows that tie over the full length
-are repeats of the first of them.
+are repeats of the first of them. A passage that very many documents share has as many
+different segments at its ends, all under one hash; their windows are compared by hashes
+of the full length instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from driftwood.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 20
-SEGMENTS_PER_SHARD = 50_000
+SEGMENTS_PER_SHARD = 10_000
+CROWD = 2_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -51,11 +54,18 @@ def smallest_hashes(codes: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray
 
 def equal_prefixes(codes: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """The place in suffix order of each position's class, one class for equal ``length`` bytes."""
-    order = np.argsort(codes, kind="stable")
-    heads = np.concatenate([[True], np.diff(codes[order].astype(np.int64)) != 0])
-    rank = np.zeros(len(codes) + length, np.int64)  # beyond the end: 0, before all others
-    rank[order] = np.flatnonzero(heads)[np.cumsum(heads) - 1] + 1
-    open_, done = order, 1
+    done, n = min(7, length), len(codes)
+    padded = np.concatenate([codes.astype(np.int64) + 1, np.zeros(done, np.int64)])
+    packed = np.zeros(n, np.int64)
+    for k in range(done):  # 9 bits for each of the first bytes; beyond the end: 0, before all others
+        packed = packed << 9 | padded[k : k + n]
+    order = np.argsort(packed)
+    heads = np.concatenate([[True], np.diff(packed[order]) != 0])[:n]
+    starts = np.flatnonzero(heads)
+    sizes = np.diff(np.append(starts, n))
+    rank = np.zeros(n + length, np.int64)
+    rank[order] = np.repeat(starts, sizes) + 1
+    open_ = order[np.repeat(sizes > 1, sizes)]
     while done < length and len(open_):
         step = min(done, length - done)
         old, then = rank[open_], rank[open_ + step]
@@ -71,6 +81,26 @@ def equal_prefixes(codes: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return rank[: len(codes)]
 
 
+def window_hashes(codes: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """A hash of each window of ``length`` bytes, made from those of two shorter ones that cover it."""
+    hashes, width = codes.astype(np.uint64) + np.uint64(1), 1
+    while width < length:
+        step = min(width, length - width)
+        hashes = hashes[:-step] * np.uint64(_BASE) + hashes[step:]
+        hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(32)
+        width += step
+    return hashes
+
+
+def whole_windows(sizes: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place in all bytes, segment, place in the segment) of the windows inside segments that stand in a row."""
+    segment = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.arange(len(segment)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(inside + length <= sizes[segment])
+    return at, segment[at], inside[at]
+
+
 def joined_runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, end) of the maximal runs that overlapping or touching spans of a row make."""
     order = np.lexsort((starts, rows))
@@ -82,13 +112,14 @@ def joined_runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple
     return rows[new], starts[new], (reach - shift)[last]
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``cuts`` (start, end in bytes) of documents with repeats.
 
     A byte is cut if it lies in a string of ``length`` bytes that also starts earlier: in a
     document with a smaller id, or further up in the same one. Rows that share an id but not
     a text count as documents in the order of a hash of the text; equal rows count once.
-    Null ids come first. Null and short texts have no repeats.
+    Null ids come first. Null and short texts have no repeats. Hashes with more than
+    ``crowd`` different segments have their windows compared by hash.
     """
     folder = run_folder(docs.sparkSession, "passages")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -150,27 +181,45 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         sizes = shard["body"].map(len).to_numpy()
         doc = shard.groupby(["doc_id", "text_hash"], dropna=False, sort=False).ngroup().to_numpy()
         rank = equal_prefixes(np.frombuffer(b"".join(shard["body"]), np.uint8), length)
-        segment = np.repeat(np.arange(len(shard)), sizes)
-        inside = np.arange(len(rank)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        whole = inside + length <= sizes[segment]
-        rank, segment, start = rank[whole], segment[whole], shard["start"].to_numpy()[segment[whole]] + inside[whole]
+        at, segment, inside = whole_windows(sizes, length)
+        rank, start = rank[at], shard["start"].to_numpy()[segment] + inside
         order = np.lexsort((start, doc[segment], rank))
         repeat = order[1:][rank[order[1:]] == rank[order[:-1]]]
         row, a, b = joined_runs(doc[segment[repeat]], start[repeat], start[repeat] + length)
         one = shard.drop_duplicates(["doc_id", "text_hash"])[["doc_id", "text_hash"]].iloc[row]
         return one.assign(start=a, end=b)
 
-    shards = -(-firsts.count() // SEGMENTS_PER_SHARD) or 1
-    partly = firsts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                bodies = part.column("body").to_pylist()
+                at, segment, inside = whole_windows(np.fromiter(map(len, bodies), np.int64, len(bodies)), length)
+                hashes = window_hashes(np.frombuffer(b"".join(bodies), np.uint8), length)[at].view(np.int64)
+                rows = pa.array(segment)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(rows) for c in ("doc_id", "text_hash", "anchor")),
+                     pa.array(part.column("start").to_numpy()[segment] + inside), pa.array(hashes)],
+                    names=["doc_id", "text_hash", "anchor", "start", "window"])
+
+    # Windows of one segment all differ, so a hash with a single segment is done.
+    bodies = written(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "bodies")
+    few, many = bodies.where(F.col("n") <= crowd), bodies.where(F.col("n") > crowd)
+    shards = -(-(few.agg(F.sum("n")).first()[0] or 0) // SEGMENTS_PER_SHARD) or 1
+    partly = firsts.join(few, "anchor", "left_semi").groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(
         lambda _, shard: compare(shard), f"{key}, start long, end long")
-    return again.union(partly).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    windows = firsts.join(many, "anchor", "left_semi").select("doc_id", "text_hash", "anchor", "start", "body") \
+        .mapInArrow(hash_windows, f"{key}, anchor long, start long, window long")
+    twice = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    crowded = windows.join(twice, ["anchor", "window"]).where(place > F.col("first")) \
+        .select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
+    return again.union(partly).union(crowded).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``runs`` (start, end) and the bytes ``kept`` of every document."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    cuts = repeated_passages(docs, length)
+    cuts = repeated_passages(docs, length, crowd)
     found = keyed.join(cuts, keyed.doc_id.eqNullSafe(cuts.doc_id) & (keyed.text_hash == cuts.text_hash), "left") \
         .select(keyed.doc_id, "text", "cuts")
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])

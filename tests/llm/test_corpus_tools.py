@@ -153,9 +153,10 @@ def test_trie_join_finds_every_link(top):
     assert (root == near_duplicates.merge_roots(np.arange(len(codes)), a, b)).all()
 
 
-def test_repeated_passages(docs, empty):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2, 1])
+def test_repeated_passages(docs, empty, crowd):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(unique).collect()}
+    found = {r.doc_id: bytes(r.kept) for r in repeated_passages.without_repeats(unique, crowd=crowd).collect()}
     seen = set()
     for k, text in enumerate(TEXTS):
         codes = (text or "").encode()
