@@ -145,7 +145,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     filed = keyed.mapInArrow(file, f"{key}, anchor long, first long, last long")
     shared = filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     runs = filed.join(shared, "anchor").groupBy("doc_id", "text_hash") \
-        .agg(F.array_distinct(F.collect_list(F.struct("anchor", "first", "last"))).alias("runs"))
+        .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
 
     def written(df: DataFrame, name: str) -> DataFrame:  # compressed, which a checkpoint is not
         df.write.parquet(f"{folder}/{name}")
