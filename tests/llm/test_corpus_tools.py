@@ -206,6 +206,17 @@ def test_licence_notices(spark, docs):
     assert found == {k: v for k, v in notices.items() if v}
 
 
+def test_licence_notices_with_free_words(spark, docs):
+    grant = next(t for t in licenses.NOTICES["mit"] if "to deal in the Software" in t)
+    texts = {
+        "Copyright 2024 Example Ltd. All rights reserved.": "proprietary", "Copyright (c) 2019-2021 Jane Doe": "proprietary", grant: "mit",
+        f"{PROSE} Licensed under the Apache License, Version 2.0. {PROSE}": "apache", "The Copyright Act of 1976 was long.": None, PROSE: None,
+    }
+    marked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.family for r in licenses.find_notices(marked, *licenses.learn_notices(docs)).collect()}
+    assert found == {k: family for k, family in enumerate(texts.values()) if family}
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, tmp_path):
     rows = [(k, text, "en", "s", len(text or "")) for k, text in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
