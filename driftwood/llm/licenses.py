@@ -3,7 +3,7 @@
 A paragraph is a line of the text. A multinomial logistic regression over its words and
 word pairs gives each family a probability, and one to no licence at all. Only wording of
 known notices counts, and only in favour of a licence, so prose around a notice does not
-hide it. How sure it must be is set on ordinary paragraphs that it has not learned from. What it
+hide it. How sure it must be is set on the ordinary paragraphs of all documents. What it
 then finds must also contain most of a known notice of that family, or consist mostly of
 the family's wording.
 """
@@ -105,10 +105,15 @@ FAMILIES = ("", *NOTICES)  # class numbers; 0 is no licence
 # A copyright line: its names and years are free, so it is read as "copyright year". An Act of a year is none.
 COPYRIGHT_LINE = (r"(?:\b(?:Copyright|COPYRIGHT|copyright)\b|©|\([cC]\))(?!\s+(?:Act|Law)\b)"
                   r"(?:[\s,]+(?:\([cC]\)|©|by|and|of|the|&|\p{Lu}[\p{L}.&'’-]*)){0,12}[\s,]+(?:19|20)\d\d\b")
+# Wording that ordinary paragraphs do not have.
+DISTINCTIVE = (r"(?i)licen[cs]e|copyright|©|\(c\)|rights reserved|spdx|redistribut|hereby granted|merchantab|noninfring"
+               r"|creative commons|public domain|\bcc[ -]by|\bl?gpl|proprietary|unauthori[sz]ed copying|written permission")
 
 ORDINARY_DOCUMENTS = 500
 LEAST_CONTAINED = 0.75
 LEAST_SHARED = 0.5
+QUANTILE = 0.999
+BINS = 1000
 
 
 class NoticeModel(NamedTuple):
@@ -209,24 +214,36 @@ def fit_notices(notices: DataFrame, ordinary: DataFrame) -> NoticeModel:
     return NoticeModel(places, [0, *hashes], [[0.0, *row] for row in weights[:, used].tolist()], fitted.interceptVector.toArray().tolist(), wording)
 
 
+def least_chance(docs: DataFrame, model: NoticeModel) -> float:
+    """The licence probability that all but one in a thousand ordinary paragraphs stay below, at least a half.
+
+    Every paragraph of every document counts, unless it is likely a notice and has
+    distinctive licence wording.
+    """
+    scored = evaluate_once(with_chances(with_terms(paragraphs(docs).where("length(text) > 0")), model).select("text", licence_chance().alias("chance")))
+    ordinary = scored.where((F.col("chance") < 0.5) | ~F.col("text").rlike(DISTINCTIVE))
+    step = F.least(F.floor(F.col("chance") * BINS), F.lit(BINS - 1)).alias("step")
+    counts = sorted(ordinary.groupBy(step).count().collect())
+    below, total = 0, sum(n for _, n in counts)
+    for step, n in counts:
+        below += n
+        if below >= QUANTILE * total:
+            return max(0.5, step / BINS)
+    return 0.5
+
+
 def learn_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> tuple[NoticeModel, float]:
     """The classifier, and the probability from which it is to be believed.
 
     The ordinary paragraphs to learn from come from at most ``ordinary_documents`` documents,
-    chosen by a hash of their ids; those that have a notice are left out. Half of them are
-    learned from. The least probability is the largest licence probability among the
-    others, and at least a half.
+    chosen by a hash of their ids; those with distinctive licence wording are left out. The
+    least probability is set on all documents.
     """
     rows = [F.struct(F.lit(float(FAMILIES.index(f))).alias("label"), F.lit(t).alias("text")) for f, texts in NOTICES.items() for t in texts]
     notices = with_terms(docs.sparkSession.range(1).select(F.inline(F.array(*rows))))
     some = docs.where("text is not null").orderBy(F.xxhash64("doc_id", "text")).limit(ordinary_documents)
-    known = [r.pairs for r in notices.select("pairs").collect()]  # the rows of NOTICES
-    ordinary = evaluate_once(with_terms(paragraphs(some))).where(~has_notice(known)) \
-        .select("terms", (F.xxhash64("text") % 2 == 0).alias("learn")).persist()
-    model = fit_notices(notices, ordinary.where("learn"))
-    highest = with_chances(ordinary.where("not learn"), model).agg(F.max(licence_chance())).first()[0]
-    ordinary.unpersist()
-    return model, max(0.5, min(highest or 0.0, 1.0))
+    model = fit_notices(notices, with_terms(paragraphs(some).where(~F.col("text").rlike(DISTINCTIVE))))
+    return model, least_chance(docs, model)
 
 
 def find_notices(docs: DataFrame, model: NoticeModel, least: float) -> DataFrame:

@@ -217,6 +217,13 @@ def test_licence_notices_with_free_words(spark, docs):
     assert found == {k: family for k, family in enumerate(texts.values()) if family}
 
 
+def test_notices_do_not_raise_the_least_probability(spark, docs):
+    lines = [f"Copyright {1990 + k % 30} Example {k} Ltd. All rights reserved." for k in range(60)]
+    marked = spark.createDataFrame([(k, f"{PROSE}\n{line}") for k, line in enumerate(lines)], "doc_id long, text string")
+    model, least = licenses.learn_notices(docs.select("doc_id", "text").union(marked))
+    assert least < 0.9 and licenses.find_notices(marked, model, least).count() == len(lines)
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, tmp_path):
     rows = [(k, text, "en", "s", len(text or "")) for k, text in enumerate(TEXTS)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
