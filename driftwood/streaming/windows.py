@@ -10,11 +10,15 @@ arrives to move the watermark past them. :func:`hourly_status_counts` closes
 those from the input itself once the stream has drained: the windows that start
 where the last emitted one ended, or later. What was emitted tells where that is, so
 another run on the same checkpoint gives the same windows.
+
+A backlog may take several micro-batches, and its files need not have been finished in the
+order of ``ts``. The watermark of a bounded replay therefore stays behind by as much as any
+file is behind those before it, so no message comes too late however batches are cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwood.operators.posts import decode_messages
@@ -52,13 +56,27 @@ def start_hourly_status_counts(spark: SparkSession, topic_path: str, out_dir: st
     )
 
 
+def seconds_behind(messages: DataFrame) -> int:
+    """The most seconds, rounded up, by which a message is older than one in a file that a stream takes before its own.
+
+    A stream takes files by the time they were last changed, and those of one time in any order.
+    """
+    changed = F.unix_millis("_metadata.file_modification_time").alias("changed")
+    files = messages.select("ts", "_metadata.file_path", changed).groupBy("file_path", "changed") \
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    before = Window.orderBy("changed").rangeBetween(Window.unboundedPreceding, -1)  # one row a file
+    same = Window.partitionBy("changed")
+    last = F.greatest(F.max("last").over(before), F.when(F.count("*").over(same) > 1, F.max("last").over(same)))
+    most = files.select((F.unix_micros(last) - F.unix_micros("first")).alias("behind")).agg(F.max("behind")).first()[0]
+    return -(-max(most or 0, 0) // 1_000_000)
+
+
 def hourly_status_counts(spark: SparkSession, topic_path: str, out_dir: str, checkpoint: str,
                          watermark_delay: str = "10 minutes",
                          files_per_batch: int | None = None) -> DataFrame:
     """Drain the topic through the windowed stream; return emitted plus still-open windows."""
-    query = start_hourly_status_counts(
-        spark, topic_path, out_dir, checkpoint, watermark_delay, files_per_batch
-    )
+    delay = f"{watermark_delay} {seconds_behind(spark.read.parquet(topic_path))} seconds"
+    query = start_hourly_status_counts(spark, topic_path, out_dir, checkpoint, delay, files_per_batch)
     query.awaitTermination()
     emitted = spark.read.schema(WINDOWS_DDL).parquet(out_dir)
     closed = emitted.agg(F.max(F.unix_micros("window_end"))).first()[0]

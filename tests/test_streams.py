@@ -7,6 +7,8 @@ import datetime as dt
 import support
 
 from driftwood.plans import feed_sql, lists_sql, streams
+from driftwood.sources.topic import MESSAGE_SCHEMA
+from driftwood.sources.topic import publish as publish_topic
 from driftwood.streaming import publish, windows
 
 
@@ -69,6 +71,16 @@ def test_hourly_counts_are_the_same_when_run_again(spark, tmp_path):
     support.assert_same_rows(*runs)
 
 
+def test_hourly_counts_have_every_message_of_files_out_of_order(spark, tmp_path):
+    # Made-up messages, one file for each day; the newest day was finished first.
+    for day in (9, 2, 5, 3):
+        rows = [(day * 100 + hour, dt.datetime(2026, 3, day, hour, 30), "k", None) for hour in range(24)]
+        publish_topic(spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1), f"{tmp_path}/topic")
+    counts = windows.hourly_status_counts(
+        spark, f"{tmp_path}/topic", f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=1)
+    assert [r.messages for r in counts.collect()] == [1] * 96
+
+
 def test_published_messages_are_in_the_order_of_polls(spark):
     # Made-up polls of three items, two of them in the same microsecond.
     polls = spark.createDataFrame(
