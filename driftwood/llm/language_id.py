@@ -159,12 +159,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language the model can tell."""
+    """The rows of ``docs``, with all their columns, whose text has a language the model can tell.
+
+    A model that has learned no language rejects only texts that are null or have no letter.
+    """
     at, shared = docs.columns.index("text"), docs.sparkSession.sparkContext.broadcast(model)
 
+    def known(text: str | None) -> bool:
+        return shared.value.predict(text)[0] != UNKNOWN if shared.value.families else any(map(str.isalpha, text or ""))
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield part.filter(pa.array([shared.value.predict(x)[0] != UNKNOWN for x in part.column(at).to_pylist()]))
+                yield part.filter(pa.array(map(known, part.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -121,6 +121,13 @@ def test_languages(spark, docs, empty):
     assert nothing.predict("some text") == ("und", 0.0)
 
 
+def test_unlabelled_documents_with_letters_are_kept(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_known(unlabelled, language_id.learn_languages(unlabelled))
+    assert kept.columns == unlabelled.columns
+    assert {r.doc_id for r in kept.collect()} == {None, *range(3, len(TEXTS))}
+
+
 def plain_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
