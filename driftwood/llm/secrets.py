@@ -34,10 +34,12 @@ RANDOM_LENGTH = 16
 CHARACTERS_PER_TOKEN = 2.0
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{RANDOM_LENGTH},}}={{0,2}}")
 _DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)  # hex digits of MD5, SHA-1 and the SHA-2 and SHA-3 family
-# UUIDs, and names or numbers joined by one separator: paths, dates, slugs, snake_case1
-_IDENTIFIER = re.compile(
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[/_-]*([A-Za-z]+[0-9]{0,4}|[0-9]+)([/_-]+([A-Za-z]+[0-9]{0,4}|[0-9]+))*[/_-]*")
+# Names or numbers joined by separators: paths, dates, slugs, snake_case1
+_IDENTIFIER = re.compile(r"[/_-]*([A-Za-z]+[0-9]{0,4}|[0-9]+)([/_-]+([A-Za-z]+[0-9]{0,4}|[0-9]+))*[/_-]*")
 _HEX_ONLY = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+_NAME = re.compile(r"[A-Za-z]{2,}[0-9]{0,4}")
+NAMES_LENGTH = 12  # shorter names tell too little together
 
 # The vocabulary's own rule for splitting text.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,12 +54,18 @@ def _encoding(folder: str) -> tiktoken.Encoding:
 
 
 def is_random(text: str, encoding: tiktoken.Encoding) -> bool:
-    """Whether a string has letters and digits, is no digest or identifier, and needs many tokens."""
-    if text.isalpha() or text.isdigit() or _IDENTIFIER.fullmatch(text):
-        return False
-    if len(text) in _DIGEST_LENGTHS and _HEX_ONLY.fullmatch(text):
+    """Whether a string is no number, digest or UUID, and needs many tokens.
+
+    In an identifier only its names count: all of them together, and each that is as long
+    as a random string.
+    """
+    if text.isdigit() or _UUID.fullmatch(text) or len(text) in _DIGEST_LENGTHS and _HEX_ONLY.fullmatch(text):
         return False
-    return len(text) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(text))
+    if not _IDENTIFIER.fullmatch(text):
+        return len(text) < CHARACTERS_PER_TOKEN * len(encoding.encode_ordinary(text))
+    names = [(len(name), len(encoding.encode_ordinary(name))) for name in _NAME.findall(text)]
+    together = sum(n for n, _ in names), sum(tokens for _, tokens in names)
+    return any(n < CHARACTERS_PER_TOKEN * tokens for n, tokens in [x for x in names if x[0] >= RANDOM_LENGTH] + [together] * (together[0] >= NAMES_LENGTH))
 
 
 def spans_in(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int]]:

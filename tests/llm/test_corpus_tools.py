@@ -109,6 +109,18 @@ def test_secrets(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, random", [
+    ("qzvkxwpjhtrbmfgd", True), ("XqZvKwPjHtRbMfGd", True), ("xqzvkwpjhtrbmf27", True), ("xqzv-kwpj-htrb-mfgd", True),
+    ("home/user/xqzvkwpjhtrbmfgd/report", True), ("internationalization", False), ("Rechtsschutzversicherungsgesellschaften", False),
+    ("getElementByIdFromDocument2", False), ("jdbc_conn_str_cfg_tmp", False), ("MAX_CONNECTION_TIMEOUT_MS", False),
+    ("usr/local/lib/python3/dist-packages", False), ("2024-01-01/a1/b2/utf8", False), ("4952935900253052", False),
+    ("0b8f2c1e-77aa-4c3d-9e21-5f6a7b8c9d0e", False),
+])
+def test_letters_are_secret_if_they_need_many_tokens(spark, text, random):
+    found = secrets.find_secrets(spark.createDataFrame([(1, f"see {text} here")], "doc_id long, text string")).first().spans
+    assert [(s.kind, s.start, s.end) for s in found] == [("random", 4, 4 + len(text))] * random
+
+
 def test_languages(spark, docs, empty):
     words = {"en": "the and with that this", "de": "der und mit nicht einen", "fr": "les avec pour dans être", "es": "los con para está niño"}
     rows = [(k, " ".join(np.random.default_rng(k).permutation(words[c].split() * 4)), c) for k, c in enumerate([*words] * 10)]
