@@ -117,27 +117,30 @@ def find_benchmark_texts(
 
     ``cover`` is the share of the item's words in tiles of at least ``LEAST_TILE`` words
     (an item shorter than that must match whole). Words are runs of letters and digits,
-    compared without case. Items without a word, or without an id, match nothing. The
-    benchmark is sent to the tasks in blocks of ``items_per_block``, each of which reads
-    all documents once. A repeated document is reported once for each of its rows.
+    compared without case. Items without a word match nothing; one without an id is
+    reported with a null ``item_id``. The benchmark is sent to the tasks in blocks of
+    ``items_per_block``, each of which reads all documents once. A repeated document is
+    reported once for each of its rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id long, cover double, tiles array<struct<item_start: int, doc_start: int, words: int>>"
     context, found = docs.sparkSession.sparkContext, docs.sparkSession.createDataFrame([], schema)
     tile = pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())])
     names = ["doc_id", "item_id", "cover", "tiles"]
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
     for block in batched(items.toLocalIterator(), items_per_block):
-        index = context.broadcast(ItemIndex([tuple(r) for r in block], LEAST_TILE))
+        ids, item_texts = zip(*block)
+        index = context.broadcast((ids, ItemIndex(list(enumerate(item_texts)), LEAST_TILE)))
 
         def compare(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            ids, known = index.value
             for batch in batches:
                 for part in slices(batch):
-                    rows = list(index.value.matches(part.column("text").to_pylist(), least_cover))
+                    rows = list(known.matches(part.column("text").to_pylist(), least_cover))
                     places, keys, covers, tiles = zip(*rows) if rows else ([], [], [], [])
                     tiles = [[dict(zip(("item_start", "doc_start", "words"), t)) for t in ts] for ts in tiles]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id").take(pa.array(places, pa.int64())), pa.array(keys, pa.int64()),
+                        [part.column("doc_id").take(pa.array(places, pa.int64())), pa.array([ids[k] for k in keys], pa.int64()),
                          pa.array(covers, pa.float64()), pa.array(tiles, pa.list_(tile))], names=names)
 
         found = found.union(docs.select("doc_id", "text").mapInArrow(compare, schema))

@@ -195,8 +195,10 @@ def test_benchmark_texts(spark, empty):
     docs = spark.createDataFrame([(1, f"before {item} after"), (2, moved), (3, "one two three four five only"), (4, None), (5, "")], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "!"), (None, item)], "item_id long, text string")
     found = decontaminate.find_benchmark_texts(docs, items, items_per_block=1)
-    assert sorted((r.doc_id, r.item_id, r.cover) for r in found.collect()) == [(1, 7, 1.0), (2, 7, 1.0)]
+    assert Counter((r.doc_id, r.item_id, r.cover) for r in found.collect()) == Counter((d, i, 1.0) for d in (1, 2) for i in (7, None))
     assert sorted(r.doc_id for r in decontaminate.without_benchmark_texts(docs, items).collect()) == [3, 4, 5]
+    unnamed = items.where("item_id is null")
+    assert sorted(r.doc_id for r in decontaminate.without_benchmark_texts(docs, unnamed).collect()) == [3, 4, 5]
     assert decontaminate.find_benchmark_texts(empty, items).count() == 0
 
 
