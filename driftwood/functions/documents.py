@@ -57,9 +57,13 @@ def is_one_value(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
     JSON parsers stop after the first value, so ``{"by":"a"} junk`` parses. Put into an
-    array before another value, only a text that is one value gives an array of two.
+    array before another value, a text that is one value gives an array of two; put into
+    an object, it gives an object of one key. A longer text may close the array early, or
+    the object, but no text closes both.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 # The post document as read by ``from_json``: numeric and array fields typed, so a

@@ -9,12 +9,17 @@ so a lost executor recomputes one round, not the whole walk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwood.functions import documents as docs
 from driftwood.operators.barrier import evaluate_once
 
+# The fields read from an item; those left as VARIANT may have any type.
+ITEM_JSON_SCHEMA = (
+    "type variant, deleted variant, parent variant, kids variant, descendants variant, _corrupt_record string"
+)
+
 # Parent-chain outcomes.
 ROOT_OK = "ok"
 BROKEN = "broken"
@@ -31,27 +36,30 @@ def flatten_documents(items: DataFrame) -> DataFrame:
     return items.select("id", docs.strip_line_breaks(F.col("body")).alias("value"))
 
 
+def _integer(value: Column) -> Column:
+    """A VARIANT as a 64-bit integer if it is written as one, else NULL."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
 def parse_items(items: DataFrame) -> DataFrame:
     """Items with the fields the tree operators need.
 
     kids are the integer elements of an array ``kids`` (anything else gives no
-    edges); parent is an integer ``parent`` field or NULL.
+    edges); parent is an integer ``parent`` field or NULL. Of a repeated field the last
+    one counts, as in messages.
     """
-    with_doc = items.select("id", "body", F.try_parse_json(F.col("body")).alias("_doc"))
-    doc = F.col("_doc")
-    deleted = F.to_json(F.variant_get(doc, "$.deleted", "variant")) == F.lit("true")
-    fields = with_doc.select(
+    body = F.col("body")
+    parsed = items.select("id", "body", F.from_json(body, ITEM_JSON_SCHEMA, docs.POST_JSON_OPTIONS).alias("_j"))
+    is_item = F.col("_j._corrupt_record").isNull() & docs.starts_as_object(body) & docs.is_one_value(body)
+    kids = F.transform(F.try_variant_get("_j.kids", "$", "array<variant>"), _integer)
+    fields = parsed.select(
         "id",
-        (doc.isNotNull() & docs.starts_as_object(F.col("body")) & docs.is_one_value(F.col("body"))).alias(
-            "_is_item"
-        ),
-        F.try_variant_get(doc, "$.type", "string").alias("type"),
-        F.coalesce(deleted, F.lit(False)).alias("deleted"),
-        F.try_variant_get(doc, "$.parent", "bigint").alias("parent"),
-        F.try_variant_get(doc, "$.kids", "array<bigint>").alias("kids"),
-        F.coalesce(F.try_variant_get(doc, "$.descendants", "bigint"), F.lit(0).cast("bigint")).alias(
-            "descendants"
-        ),
+        F.coalesce(is_item, F.lit(False)).alias("_is_item"),
+        F.try_variant_get("_j.type", "$", "string").alias("type"),
+        F.coalesce(F.to_json("_j.deleted") == "true", F.lit(False)).alias("deleted"),
+        _integer(F.col("_j.parent")).alias("parent"),
+        F.filter(kids, lambda k: k.isNotNull()).alias("kids"),
+        F.coalesce(_integer(F.col("_j.descendants")), F.lit(0).cast("bigint")).alias("descendants"),
     )
     return evaluate_once(fields).where(F.col("_is_item")).drop("_is_item")
 
@@ -143,6 +151,8 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
     A round that resolves nothing means the remaining chains never end: they run
     into a cycle.
     """
+    # Read twice below; written down, the documents are parsed once.
+    parsed = _cut(parsed.select("id", "parent", "type"))
     item_ids = parsed.select(F.col("id").alias("target"), F.lit(True).alias("_is_item"))
     base = parsed.select("id", "parent", (F.col("type") == "comment").alias("_comment")).join(
         item_ids, F.col("parent") == F.col("target"), "left"
@@ -196,6 +206,7 @@ def comment_roots(parsed: DataFrame) -> DataFrame:
 
 def orphan_comments(parsed: DataFrame) -> DataFrame:
     """Comments whose parent is absent, not an item, or does not list the comment as a kid."""
+    parsed = _cut(parsed.select("id", "parent", "type", "kids"))  # read three times below
     comments = parsed.where(F.col("type") == "comment").select("id", "parent")
     listed = kid_edges(parsed).select(
         F.col("src").alias("parent"), F.col("dst").alias("id"), F.lit(True).alias("_listed")

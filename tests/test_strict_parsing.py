@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwood.functions.binary import bytes_to_string
 from driftwood.functions.documents import is_one_value
+from driftwood.operators.items import parse_items
 from driftwood.operators.lists import parse_id_list
 from driftwood.operators.posts import decode_messages, score_deltas
 from driftwood.sources.delimited import index_value, quoted_fields, strip_trailing_cr
@@ -47,17 +48,29 @@ def test_index_and_carriage_returns(spark):
 
 
 def test_one_json_value(spark):
-    texts = {'{"a":1}': True, " [1, 2] ": True, '{"a":1}{"b":2}': False, '{"a":1} x}': False, "[1] [2]": False, "": False, None: False}
+    texts = {'{"a":1}': True, " [1, 2] ": True, '{"a":1}{"b":2}': False, '{"a":1} x}': False, "[1] [2]": False, "": False, None: False,
+             '{"by":"a"},0] junk': False, "[1],0] x": False, "[1]} x": False, '[1],"b":[2': False, '1],"b":[2,[0': False, "1}, 2]": False,
+             '[{"a":"],0]"}]': True, ' "x" ': True}
     rows = spark.createDataFrame([(x,) for x in texts], "t string").select("t", is_one_value(F.col("t")).alias("one"))
     assert {r.t: r.one for r in rows.collect()} == texts
-    lists = spark.createDataFrame([("[1] [2]",), ("[1, 2]",)], "t string").select(parse_id_list(F.col("t")).alias("ids"))
-    assert [r.ids for r in lists.collect()] == [None, [1, 2]]
+    lists = spark.createDataFrame([("[1] [2]",), ("[1, 2]",), ("[1],0] x",)], "t string").select(parse_id_list(F.col("t")).alias("ids"))
+    assert [r.ids for r in lists.collect()] == [None, [1, 2], None]
 
 
 def test_messages_that_are_not_one_object(spark):
-    values = ['{"by":"a"}{"by":"b"}', "{'by':'a'}", '{"by":"a","score":NaN}', '{"by":"a"} junk}', '{"by":"a"}']
+    values = ['{"by":"a"}{"by":"b"}', "{'by':'a'}", '{"by":"a","score":NaN}', '{"by":"a"} junk}', '{"by":"a"},0] junk', '{"by":"a"}', '{"by":"a","by":"b"}']
     rows = spark.createDataFrame(list(enumerate(values)), "seq long, value string").withColumn("ts", F.current_timestamp())
-    assert [r.status for r in decode_messages(rows).orderBy("seq").collect()] == ["malformed"] * 4 + ["ok"]
+    assert [r.status for r in decode_messages(rows).orderBy("seq").collect()] == ["malformed"] * 5 + ["ok"] * 2
+
+
+def test_items_are_read_like_messages(spark):
+    bodies = {
+        1: '{"type":"story","type":"comment","parent":2}', 2: '{"type":"comment","parent":1.5,"kids":["3",4.5,5,null]}',
+        3: '{"type":"comment"} junk', 4: '{"type":"comment"},0] junk', 5: '[{"type":"comment"}]', 6: None, 7: '{"deleted":true,"kids":7}',
+    }
+    rows = parse_items(spark.createDataFrame(list(bodies.items()), "id long, body string")).collect()
+    assert {r.id: (r.type, r.parent, r.kids, r.deleted) for r in rows} == {
+        1: ("comment", 2, None, False), 2: ("comment", None, [5], False), 7: (None, None, None, True)}
 
 
 def test_single_rows_do_not_stop_a_job(spark):
