@@ -133,9 +133,13 @@ def page_positions(polls: DataFrame, wrap: str = "head", page_size: int = PAGE_S
     )
 
 
+def item_url(base: str) -> Column:
+    """The endpoint URL of the item in column ``id``."""
+    return F.concat(F.lit(base), F.col("id").cast("string"), F.lit(".json?print=pretty"))
+
+
 def item_urls(positions: DataFrame, base: str) -> DataFrame:
-    url = F.concat(F.lit(base), F.col("id").cast("string"), F.lit(".json?print=pretty"))
-    return positions.select("producer", "poll", "rank", "id", url.alias("url"))
+    return positions.select("producer", "poll", "rank", "id", item_url(base).alias("url"))
 
 
 def item_lookup(positions: DataFrame, items: DataFrame) -> DataFrame:

@@ -212,3 +212,26 @@ REJECT_SUMMARY_DAILY_SQL = _WITH + """
 SELECT CAST(ts AS DATE) AS day, status, count(*) AS messages, count(DISTINCT id) AS posts
 FROM decoded WHERE status IN ('malformed', 'no_author') GROUP BY 1, 2
 """
+
+BACKLOG_DRAIN_SQL = _WITH + """
+, parts AS (SELECT *, (seq - min(seq) OVER ()) // 1000000 AS batch, max(seq) OVER () AS newest FROM decoded)
+SELECT batch, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS messages,
+       avg(CAST(score AS DOUBLE)) FILTER (WHERE status IN ('ok', 'no_author')) AS avg_score,
+       any_value(newest) - max(seq) AS lag
+FROM parts GROUP BY batch
+"""
+
+# One version of the posts table for each day with an ok message, against the version before.
+STORE_COMPACTION_SQL = _WITH + """
+, changes AS (SELECT CAST(ts AS DATE) AS day, id, author, score, seq FROM decoded WHERE status = 'ok'),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM (SELECT DISTINCT day FROM changes)),
+versions AS (
+  SELECT d.day, c.id, arg_max(c.author, c.seq) AS author, arg_max(c.score, c.seq) AS score
+  FROM days d JOIN changes c ON c.day <= d.day GROUP BY ALL
+)
+SELECT v.day, count(*) AS posts, count(*) FILTER (WHERE p.id IS NULL) AS added,
+       count(*) FILTER (WHERE p.author <> v.author OR p.score <> v.score) AS changed,
+       CAST(sum(v.score) AS BIGINT) AS total_score
+FROM versions v JOIN days d ON d.day = v.day LEFT JOIN versions p ON p.day = d.before AND p.id = v.id
+GROUP BY v.day
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftwood.operators import latency, lists, posts
 from driftwood.plans import feed
-from driftwood.sources.fetch import fetch_documents
+from driftwood.sources.fetch import fetch_each_once
 from driftwood.sources.tables import read_table
 
 SNAPSHOT_TABLE = "list_snapshots"
@@ -105,9 +105,8 @@ def poll_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fetch(spark: SparkSession, data_dir: str, base: str = DEFAULT_ITEM_BASE,
                    timeout: float = 10.0) -> DataFrame:
-    """Fetch every page position's item URL in parallel; each row gets a body or an error."""
+    """Each page position with the document at its item URL, or an error; a URL is fetched once."""
     urls = item_urls(spark, data_dir, base)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fetch_documents(
-        urls, "url", keep=("producer", "poll", "rank", "id"), partitions=partitions, timeout=timeout
-    )
+    return urls.join(fetch_each_once(urls, partitions, timeout), "url", "left") \
+        .select("producer", "poll", "rank", "id", "url", "body", "error")

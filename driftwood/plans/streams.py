@@ -16,6 +16,8 @@ from driftwood.operators import posts as post_ops
 from driftwood.session import run_folder, sql_name
 from driftwood.sources.tables import read_table, table_path
 from driftwood.streaming import archive, publish, windows
+from driftwood.streaming.backlog import BacklogDrain
+from driftwood.streaming.compaction import DailyPosts, run_daily_posts
 from driftwood.streaming.ingest import PostStore, run_post_ingest
 
 TOPIC_TABLE = "feed_messages"
@@ -62,6 +64,23 @@ def post_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.changes()
 
 
+def store_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the posts table by a stream, with one version a day; return the log of versions."""
+    folder = run_folder(spark, "store_compaction")
+    store = DailyPosts(spark, os.path.join(folder, "store"))
+    run_daily_posts(spark, store, table_path(data_dir, TOPIC_TABLE), os.path.join(folder, "checkpoint"))
+    return store.log()
+
+
+def backlog_drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the whole topic in micro-batches of 1,000,000 offsets; return their metrics."""
+    store = new_store(spark, "backlog_drain")
+    drain = BacklogDrain(spark, store, table_path(data_dir, TOPIC_TABLE), os.path.join(store.root, "drain"))
+    drain.plan()
+    drain.run()
+    return drain.metrics()
+
+
 def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic into day-partitioned files by a stream; return the archive."""
     folder = run_folder(spark, "message_archive")

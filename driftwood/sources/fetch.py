@@ -31,7 +31,7 @@ def _fetch_one(url: str | None, timeout: float) -> tuple[str | None, str | None]
         if url.startswith("file:"):
             parsed = urllib.parse.urlsplit(url)
             path = urllib.request.url2pathname(parsed.path)
-            with open(path, encoding="utf-8") as fh:
+            with open(path, encoding="utf-8", newline="") as fh:
                 return fh.read(), None
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             charset = resp.headers.get_content_charset() or "utf-8"
@@ -72,3 +72,13 @@ def fetch_documents(
                 yield batch
 
     return src.mapInPandas(fetch, schema)
+
+
+def fetch_each_once(urls: DataFrame, partitions: int | None = None, timeout: float = DEFAULT_TIMEOUT,
+                    threads: int = DEFAULT_THREADS) -> DataFrame:
+    """``url``, ``body`` and ``error`` of every distinct value of the column ``url``.
+
+    Rows that share a URL are reduced to one before anything is fetched, which also keeps
+    their documents alike. Write the result down before using it twice.
+    """
+    return fetch_documents(urls.select("url").distinct(), partitions=partitions, timeout=timeout, threads=threads)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 import support
 
 from driftwood.plans import feed_sql, lists_sql, streams
@@ -29,6 +30,13 @@ def test_post_change_log_stream_matches_batch(spark):
     _compare(df, support.duck(path), feed_sql.POST_CHANGE_LOG_SQL)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (streams.backlog_drain_job, feed_sql.BACKLOG_DRAIN_SQL), (streams.store_compaction_job, feed_sql.STORE_COMPACTION_SQL)])
+def test_drained_jobs(spark, job, sql):
+    path = support.data_dir("odd")
+    _compare(job(spark, path), support.duck(path), sql)
+
+
 def test_message_archive_round_trip(spark):
     path = support.data_dir("odd")
     df = streams.message_archive(spark, path)
