@@ -2,9 +2,9 @@
 
 A passage counts from 100 bytes. Every window of 100 bytes is filed under the smallest
 hash among the short strings inside it, so equal windows always meet, and neighbouring
-windows mostly share that hash and travel together as one segment. Only hashes that
-occur more than once go further. A segment that equals an earlier one is a repeat as a
-whole. The others are put in suffix-array order, by doubling the compared length and
+windows mostly share that hash and travel together as one segment. A segment travels as a
+128-bit digest: one that equals an earlier one is a repeat as a whole. Only where one hash
+has several different segments are their bytes fetched. Those are put in suffix-array order, by doubling the compared length and
 sorting again only where suffixes still tie, and windows that tie over the full length
 are repeats of the first of them. A passage that very many documents share has as many
 different segments at its ends, all under one hash; their windows are compared by hashes
@@ -18,11 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest as digest
 
 from driftwood.llm.token_counts import slices
-from driftwood.session import run_folder
+from driftwood.session import remove_own_folder, run_folder
 from driftwood.sources.tables import read_table
 
 LENGTH = 100
@@ -129,31 +130,38 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows, found = [], []
+                rows, found, digests = [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
-                    codes = np.frombuffer((text or "").encode(), np.uint8)
-                    if len(codes) >= length:
-                        smallest, at = smallest_hashes(codes, length)
+                    body = (text or "").encode()
+                    if len(body) >= length:
+                        smallest, at = smallest_hashes(np.frombuffer(body, np.uint8), length)
                         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-                        found.append((smallest[first].view(np.int64), first, np.append(first[1:], len(smallest)) - 1))
+                        last = np.append(first[1:], len(smallest)) - 1
+                        found.append((smallest[first].view(np.int64), first, last))
                         rows.append(np.full(len(first), row))
+                        digests += [digest(body[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
                 columns = [np.concatenate(x).astype(np.int64) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+                columns += [*np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T]
                 at = pa.array(np.concatenate(rows) if rows else np.zeros(0, np.int64))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), *map(pa.array, columns)],
-                                                 names=["doc_id", "text_hash", "anchor", "first", "last"])
-
-    filed = keyed.mapInArrow(file, f"{key}, anchor long, first long, last long")
-    shared = filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = filed.join(shared, "anchor").groupBy("doc_id", "text_hash") \
-        .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
+                                                 names=["doc_id", "text_hash", "anchor", "first", "last", "a", "b"])
 
     def written(df: DataFrame, name: str) -> DataFrame:  # compressed, which a checkpoint is not
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return df.sparkSession.read.parquet(f"{folder}/{name}")
 
     def same(a: DataFrame, b: DataFrame) -> Column:
         return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
 
+    # All segments of a hash meet once, sorted by digest and place; the rest reads what that finds.
+    place = F.struct("doc_id", "text_hash", "first")
+    alike, hashed = Window.partitionBy("anchor", "a", "b").orderBy("doc_id", "text_hash", "first"), Window.partitionBy("anchor")
+    filed = keyed.mapInArrow(file, f"{key}, anchor long, first long, last long, a long, b long").repartition("anchor")
+    met = filed.withColumn("again", place != F.first(place).over(alike)) \
+        .withColumn("several", (F.min("a").over(hashed) != F.max("a").over(hashed)) | (F.min("b").over(hashed) != F.max("b").over(hashed)))
+    met = written(met.where("again or several").select("doc_id", "text_hash", "anchor", "first", "last", "again"), "met")
+    again = met.where("again").select("doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    runs = met.where("not again").groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("runs"))
     distinct = keyed.join(runs, same(keyed, runs)).select(keyed.doc_id, keyed.text_hash, "text", "runs")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,14 +178,12 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
                     [part.column(0).take(at), part.column(1).take(at), pa.array(anchor, pa.int64()), pa.array(start, pa.int64()),
                      pa.array(body, pa.binary())], names=["doc_id", "text_hash", "anchor", "start", "body"])
 
-    segments = written(distinct.mapInArrow(cut_out, f"{key}, anchor long, start long, body binary"), "segments")
+    firsts = written(distinct.mapInArrow(cut_out, f"{key}, anchor long, start long, body binary"), "firsts")
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = written(segments.groupBy("anchor", "body").agg(F.min(place).alias("place")).select("anchor", "body", "place.*"), "firsts")
-    again = segments.join(firsts, same(segments, firsts) & (segments.start == firsts.start), "left_anti") \
-        .select("doc_id", "text_hash", "start", (F.col("start") + F.octet_length("body")).alias("end"))
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values(["doc_id", "text_hash", "start"], na_position="first", ignore_index=True)
+        place = ["doc_id", "text_hash", "start"]
+        shard = shard.drop_duplicates(place).sort_values(place, na_position="first", ignore_index=True)
         sizes = shard["body"].map(len).to_numpy()
         doc = shard.groupby(["doc_id", "text_hash"], dropna=False, sort=False).ngroup().to_numpy()
         rank = equal_prefixes(np.frombuffer(b"".join(shard["body"]), np.uint8), length)
@@ -201,8 +207,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
                      pa.array(part.column("start").to_numpy()[segment] + inside), pa.array(hashes)],
                     names=["doc_id", "text_hash", "anchor", "start", "window"])
 
-    # Windows of one segment all differ, so a hash with a single segment is done.
-    bodies = written(firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "bodies")
+    bodies = written(firsts.groupBy("anchor").agg(F.count("*").alias("n")), "bodies")
     few, many = bodies.where(F.col("n") <= crowd), bodies.where(F.col("n") > crowd)
     shards = -(-(few.agg(F.sum("n")).first()[0] or 0) // SEGMENTS_PER_SHARD) or 1
     partly = firsts.join(few, "anchor", "left_semi").groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInPandas(
@@ -212,7 +217,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD)
     twice = windows.groupBy("anchor", "window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     crowded = windows.join(twice, ["anchor", "window"]).where(place > F.col("first")) \
         .select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
-    return again.union(partly).union(crowded).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = again.union(partly).union(crowded).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    found = written(cuts, "cuts")
+    for name in ("met", "firsts", "bodies"):  # most of the disk space, and read for the last time
+        remove_own_folder(docs.sparkSession, f"{folder}/{name}")
+    return found
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
