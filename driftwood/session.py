@@ -81,6 +81,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written under its :func:`run_folder` and needs no more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def sql_name(text: str) -> str:
     """Turn a run label into a safe SQL identifier fragment."""
     return "".join(ch if ch.isalnum() else "_" for ch in text).lower()
