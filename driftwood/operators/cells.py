@@ -154,3 +154,8 @@ def score_drift(stored: DataFrame, feed: DataFrame) -> DataFrame:
         "id", "stored_score", "feed_score",
         (F.col("feed_score").cast("bigint") - F.col("stored_score").cast("bigint")).alias("delta"),
     )
+
+
+def purge_posts(stored: DataFrame, deleted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored posts that stay, and those removed with the ``deleted_seq`` of ``deleted`` (one row per id)."""
+    return stored.join(deleted, "id", "left_anti"), stored.join(deleted, "id")

@@ -17,7 +17,7 @@ from driftwood.operators.barrier import evaluate_once
 
 # The fields read from an item; those left as VARIANT may have any type.
 ITEM_JSON_SCHEMA = (
-    "type variant, deleted variant, parent variant, kids variant, descendants variant, _corrupt_record string"
+    "`by` variant, type variant, deleted variant, parent variant, kids variant, descendants variant, _corrupt_record string"
 )
 
 # Parent-chain outcomes.
@@ -55,6 +55,7 @@ def parse_items(items: DataFrame) -> DataFrame:
     fields = parsed.select(
         "id",
         F.coalesce(is_item, F.lit(False)).alias("_is_item"),
+        F.try_variant_get("_j.by", "$", "string").alias("author"),
         F.try_variant_get("_j.type", "$", "string").alias("type"),
         F.coalesce(F.to_json("_j.deleted") == "true", F.lit(False)).alias("deleted"),
         _integer(F.col("_j.parent")).alias("parent"),

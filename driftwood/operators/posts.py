@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from driftwood.functions import documents as docs
 from driftwood.functions.timeparts import utc_day, utc_day_of_seconds, utc_hour
 from driftwood.operators.barrier import evaluate_once
-from driftwood.operators.sequence import previous_in_key, running_sums, top_k
+from driftwood.operators.sequence import previous_in_key, running_sums, top_k, with_positions
 
 # A micro-batch spans two seconds of broker time.
 BATCH_SECONDS = 2
@@ -267,3 +267,29 @@ def reject_fields_daily(decoded: DataFrame) -> DataFrame:
     return malformed.groupBy(
         utc_day(F.col("ts")).alias("day"), docs.wrong_field(F.col("value")).alias("field")
     ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def widened_topic(messages: DataFrame, partitions: int = 8) -> DataFrame:
+    """The messages dealt to ``partitions`` by post id, each keyed with its id and numbered anew.
+
+    Offsets count a partition's messages from 0 in the order of ``seq``. All are numbered in
+    one range-partitioned pass, so a partition with a hot post is spread over many tasks.
+    Messages without a usable document have no key and go to partition 0.
+    """
+    decoded = decode_messages(messages, keep=("value",))
+    usable = F.col("status").isin(docs.OK, docs.NO_AUTHOR)
+    dealt = decoded.select(
+        F.when(usable, F.pmod("id", F.lit(partitions))).otherwise(0).cast("int").alias("partition"),
+        F.when(usable, F.col("id").cast("string")).alias("key"), "seq", "ts", "value")
+    placed = with_positions(dealt, [F.col("partition"), F.col("seq")], "place")
+    first = placed.groupBy("partition").agg(F.min("place").alias("first"))  # one row for each partition
+    return placed.join(F.broadcast(first), "partition").select(
+        "partition", (F.col("place") - F.col("first")).alias("offset"), "key", "seq", "ts", "value")
+
+
+def deleted_posts(messages: DataFrame) -> DataFrame:
+    """``id`` and ``deleted_seq`` of posts whose newest ok or no_author message says ``"deleted": true``."""
+    flag = F.from_json("value", "deleted variant", docs.POST_JSON_OPTIONS)["deleted"]
+    rows = scored(decode_messages(messages, keep=("value",))).select("id", "seq", F.coalesce(F.to_json(flag) == "true", F.lit(False)).alias("deleted"))
+    newest = rows.groupBy("id").agg(F.max("seq").alias("deleted_seq"), F.max_by("deleted", "seq").alias("deleted"))
+    return newest.where("deleted").select("id", "deleted_seq")

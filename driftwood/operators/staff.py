@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwood.operators.barrier import evaluate_once
 from driftwood.sources.delimited import (
     STAFF_COLUMNS,
     index_value,
     is_header,
+    parse_quoted,
     plain_fields,
+    quoted_fields,
+    strip_trailing_cr,
 )
 
 # Bad-line reasons, in the order they are tested.
@@ -19,6 +23,10 @@ SHORT = "short"
 LONG = "long"
 BAD_INDEX = "bad_index"
 
+# Reasons to reject a record from the clean table.
+WRONG_FIELDS = "wrong_fields"
+NO_USER_ID = "no_user_id"
+
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Staged lines that do not hold one clean plain-dialect record, with the first reason."""
@@ -87,3 +95,34 @@ def report_lines(first_ids: DataFrame, by_sex: DataFrame, top_titles: DataFrame,
     return s1.unionByName(s2).unionByName(s3).unionByName(s4).select(
         F.col("section").cast("int").alias("section"), F.col("position").cast("int").alias("position"), "line"
     )
+
+
+def calendar_date(text: Column) -> Column:
+    """The date if the text is YYYY-MM-DD or DD/MM/YYYY and names a real day, else NULL."""
+    turned = F.regexp_replace(text, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
+    return F.when(turned.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), turned.try_cast("date"))
+
+
+def checked_records(lines: DataFrame) -> DataFrame:
+    """Staged lines, headers and blank ones left out, with clean columns and the ``reason`` to reject them.
+
+    Outer blanks are removed, then empty text and ``\\N`` are NULL. Sex is in lower case and
+    the date of birth a date. ``reason`` is NULL for a good record.
+    """
+    rows = evaluate_once(parse_quoted(lines.withColumn("_fields", F.size(quoted_fields(strip_trailing_cr(F.col("line"))))),
+                                      keep=("file", "line_no", "line", "_fields")))
+    def clean(name: str) -> Column:
+        text = F.trim(F.col(name))
+        return F.when(~text.isin("", "\\N"), text)
+
+    columns = {c: clean(c) for c in STAFF_COLUMNS if c != "Index"}
+    columns |= {"Sex": F.lower(columns["Sex"]), "Date_of_birth": calendar_date(columns["Date_of_birth"])}
+    reason = F.when(F.col("_fields") != len(STAFF_COLUMNS), F.lit(WRONG_FIELDS)).when(columns["User_Id"].isNull(), F.lit(NO_USER_ID))
+    return rows.select("file", "line_no", "line", reason.alias("reason"), *(c.alias(name) for name, c in columns.items()))
+
+
+def latest_records(records: DataFrame) -> DataFrame:
+    """One whole record for each User_Id: that of the last file by name, then of the last line."""
+    columns = [c for c in STAFF_COLUMNS if c != "Index"]
+    last = records.groupBy(F.col("User_Id").alias("_id")).agg(F.max_by(F.struct(*columns), F.struct("file", "line_no")).alias("_last"))
+    return last.select("_last.*")

@@ -66,3 +66,12 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = cell_ops.decode_post_cells(stored_cells(spark, data_dir))
     return cell_ops.score_drift(stored, feed.current_posts(spark, data_dir))
+
+
+def post_purge_job(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the merged posts table without the posts that the feed reports deleted; return those."""
+    target = table_dir or os.path.join(run_folder(spark, "post_purge"), "posts")
+    stored = post_state_merge(spark, data_dir)
+    kept, removed = cell_ops.purge_posts(stored, posts.deleted_posts(feed.messages(spark, data_dir)))
+    kept.write.mode("errorifexists").parquet(target)
+    return removed.select("id", "author", "score", "deleted_seq")

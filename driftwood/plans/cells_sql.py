@@ -111,3 +111,15 @@ FROM stored_state s JOIN feed_state f ON s.id = f.id
 WHERE s.score IS DISTINCT FROM f.score
 """
 )
+
+# Stored posts whose newest message that can be read says that they are deleted.
+POST_PURGE_SQL = f"""
+WITH merged AS ({POST_STATE_MERGE_SQL}),
+messages AS ({DECODED_MESSAGES_SQL}),
+newest AS (
+  SELECT id, max(seq) AS deleted_seq, arg_max(value, seq) AS value
+  FROM messages WHERE status IN ('ok', 'no_author') GROUP BY id
+)
+SELECT id, author, score, deleted_seq FROM merged JOIN newest USING (id)
+WHERE CAST(json_extract(value, '$.deleted') AS VARCHAR) = 'true'
+"""

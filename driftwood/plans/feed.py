@@ -204,3 +204,11 @@ def reject_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_fields_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed messages per UTC day and the field that made them so."""
     return posts.reject_fields_daily(posts.decode_messages(messages(spark, data_dir), keep=("value",)))
+
+
+def topic_widen_job(spark: SparkSession, data_dir: str, topic_dir: str | None = None, partitions: int = 8) -> DataFrame:
+    """Write the topic anew with several partitions keyed by post id; return it as written."""
+    target = topic_dir or os.path.join(run_folder(spark, "topic_widen"), "topic")
+    widened = posts.widened_topic(messages(spark, data_dir), partitions)
+    widened.write.mode("errorifexists").partitionBy("partition").parquet(target)
+    return spark.read.parquet(target).select("partition", "offset", "key", "seq", "ts", "value")

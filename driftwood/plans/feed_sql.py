@@ -235,3 +235,12 @@ SELECT v.day, count(*) AS posts, count(*) FILTER (WHERE p.id IS NULL) AS added,
 FROM versions v JOIN days d ON d.day = v.day LEFT JOIN versions p ON p.day = d.before AND p.id = v.id
 GROUP BY v.day
 """
+
+TOPIC_WIDEN_SQL = _WITH + """
+, dealt AS (
+  SELECT CASE WHEN status IN ('ok', 'no_author') THEN CAST(((id % 8) + 8) % 8 AS INTEGER) ELSE 0 END AS partition,
+         CASE WHEN status IN ('ok', 'no_author') THEN CAST(id AS VARCHAR) END AS key, seq, ts, value
+  FROM decoded
+)
+SELECT partition, row_number() OVER (PARTITION BY partition ORDER BY seq) - 1 AS "offset", key, seq, ts, value FROM dealt
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftwood.operators import influence
 from driftwood.operators import items as item_ops
 from driftwood.sources.tables import read_table
 
@@ -49,3 +50,8 @@ def comment_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments whose parent is absent, unknown, or does not list them."""
     return item_ops.orphan_comments(parsed_items(spark, data_dir))
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors of items by the replies they get and the influence of those who reply."""
+    return influence.author_influence(parsed_items(spark, data_dir))

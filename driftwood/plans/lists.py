@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftwood.operators import latency, lists, posts
+from driftwood.operators import latency, lists, posts, ranking
 from driftwood.plans import feed
 from driftwood.sources.fetch import fetch_each_once
 from driftwood.sources.tables import read_table
@@ -110,3 +110,9 @@ def document_fetch(spark: SparkSession, data_dir: str, base: str = DEFAULT_ITEM_
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return urls.join(fetch_each_once(urls, partitions, timeout), "url", "left") \
         .select("producer", "poll", "rank", "id", "url", "body", "error")
+
+
+def rank_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed position with the score that the posts table held at the poll's time."""
+    messages = posts.storable(feed.decoded(spark, data_dir))
+    return ranking.rank_vs_score(ranked_ids(spark, data_dir), messages)

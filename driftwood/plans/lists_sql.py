@@ -1,5 +1,7 @@
 """DuckDB reference SQL for the ranked-list queries (views ``list_snapshots``, ``item_docs``)."""
 
+from driftwood.plans.feed_sql import DECODED_MESSAGES_SQL
+
 # Distinct polls with the parsed id list (NULL when the body is not a JSON array of 64-bit ints).
 PARSED_POLLS_SQL = r"""
 SELECT producer, poll, ts, body, deliveries,
@@ -105,3 +107,17 @@ SELECT p.producer, p.poll, p.rank, p.id, regexp_replace(d.body, '[\r\n]', '', 'g
 FROM positions p JOIN item_docs d ON p.id = d.id
 WHERE d.body IS NOT NULL
 """
+
+RANK_VS_SCORE_SQL = f"WITH parsed AS ({PARSED_POLLS_SQL}),\n" + f"decoded AS ({DECODED_MESSAGES_SQL}),\n" + """
+ranked AS (
+  SELECT producer, poll, ts, CAST(i - 1 AS INTEGER) AS rank, ids[i] AS id
+  FROM (SELECT producer, poll, ts, ids, generate_subscripts(ids, 1) AS i FROM parsed WHERE ids IS NOT NULL)
+),
+stored AS (
+  SELECT r.producer, r.poll, r.rank, r.id, arg_max(m.score, m.seq) AS score
+  FROM ranked r LEFT JOIN decoded m ON m.status = 'ok' AND m.id = r.id AND m.ts <= r.ts
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN score IS NOT NULL THEN CAST(rank() OVER (PARTITION BY producer, poll ORDER BY score DESC NULLS LAST) - 1 AS INTEGER) END AS score_rank
+FROM stored
+"""

@@ -153,3 +153,13 @@ def staff_report_job(spark: SparkSession, data_dir: str, report_dir: str | None
         os.path.join(target, "report.txt")
     )
     return written.select(F.col("section"), F.col("position"), F.col("line"))
+
+
+def staff_clean_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a typed staff table with one record per user id, and a table of rejected lines; return the first."""
+    target = out_dir or run_folder(spark, "staff_clean")
+    checked = staff_ops.checked_records(staged_lines(spark, data_dir))
+    checked.where("reason is not null").select("file", "line_no", "line", "reason") \
+        .write.mode("errorifexists").parquet(os.path.join(target, "rejects"))
+    staff_ops.latest_records(checked.where("reason is null")).write.mode("errorifexists").parquet(os.path.join(target, "staff"))
+    return spark.read.parquet(os.path.join(target, "staff"))

@@ -100,3 +100,23 @@ SELECT file, line_no, CAST(len(parts) AS INTEGER) AS fields, reason FROM (
   FROM (SELECT file, line_no, line, string_split(line, ',') AS parts FROM staff_lines)
 ) WHERE reason IS NOT NULL
 """
+
+# One clean record per user id: outer blanks gone, empty text and \\N NULL, the last file and line win.
+STAFF_CLEAN_SQL = f"""
+WITH rows AS ({QUOTED_STAFF_SQL}),
+sizes AS (
+  SELECT DISTINCT file, line_no, len(regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), ',((?:[^",]|"[^"]*(?:"|$))*)', 1)) AS n
+  FROM staff_lines
+),
+clean AS (
+  SELECT DISTINCT file, line_no, {", ".join(f"NULLIF(NULLIF(trim({c}, ' '), ''), chr(92) || 'N') AS {c}" for c in _COLUMNS if c != "Index")}
+  FROM rows JOIN sizes USING (file, line_no) WHERE n = 9
+)
+SELECT User_Id, First_Name, Last_Name, lower(Sex) AS Sex, Email, Phone,
+       CASE WHEN regexp_full_match(Date_of_birth, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(Date_of_birth AS DATE)
+            WHEN regexp_full_match(Date_of_birth, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+            THEN TRY_CAST(Date_of_birth[7:10] || '-' || Date_of_birth[4:5] || '-' || Date_of_birth[1:2] AS DATE) END AS Date_of_birth,
+       Job_Title
+FROM clean WHERE User_Id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY User_Id ORDER BY file DESC, line_no DESC) = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 import support
 
-from driftwood.plans import cells, cells_sql, items, items_sql, lists, lists_sql, staff, staff_sql
+from driftwood.plans import cells, cells_sql, feed, feed_sql, items, items_sql, lists, lists_sql, staff, staff_sql
 
 CASES = [
     ("ranked_ids", lists.ranked_ids, lists_sql.RANKED_IDS_SQL),
@@ -42,6 +42,10 @@ CASES = [
     ("job_title_by_sex", staff.job_title_by_sex, staff_sql.JOB_TITLE_BY_SEX_SQL),
     ("staff_duplicate_records", staff.staff_duplicate_records, staff_sql.STAFF_DUPLICATE_RECORDS_SQL),
     ("staff_bad_lines", staff.staff_bad_lines, staff_sql.STAFF_BAD_LINES_SQL),
+    ("topic_widen_job", feed.topic_widen_job, feed_sql.TOPIC_WIDEN_SQL),
+    ("rank_vs_score", lists.rank_vs_score, lists_sql.RANK_VS_SCORE_SQL),
+    ("post_purge_job", cells.post_purge_job, cells_sql.POST_PURGE_SQL),
+    ("staff_clean_job", staff.staff_clean_job, staff_sql.STAFF_CLEAN_SQL),
     ("staff_load_job", staff.staff_load_job, staff_sql.STAFF_LOAD_JOB_SQL),
 ]
 
