@@ -244,3 +244,23 @@ TOPIC_WIDEN_SQL = _WITH + """
 )
 SELECT partition, row_number() OVER (PARTITION BY partition ORDER BY seq) - 1 AS "offset", key, seq, ts, value FROM dealt
 """
+
+# The ten greatest gains of each hour; a gain is against the post's hour before or its first score.
+TRENDING_POSTS_SQL = _WITH + """
+, counted AS (
+  SELECT date_trunc('hour', ts) AS hour, id, seq, score, author, title FROM decoded
+  WHERE status = 'ok' AND coalesce(json_type(value, '$.id'), 'NULL') <> 'NULL' AND coalesce(json_type(value, '$.score'), 'NULL') <> 'NULL'
+),
+hours AS (
+  SELECT hour, id, arg_min(score, seq) AS first, arg_max({'score': score, 'author': author, 'title': title}, seq) AS last
+  FROM counted GROUP BY ALL
+),
+gains AS (
+  SELECT hour, id, last, CAST(last.score AS BIGINT) - coalesce(lag(last.score) OVER (PARTITION BY id ORDER BY hour), first) AS gain
+  FROM hours
+)
+SELECT hour, CAST(row_number() OVER (PARTITION BY hour ORDER BY gain DESC, id) AS INTEGER) AS rank, id, gain,
+       last.score AS score, last.author AS author, last.title AS title
+FROM gains WHERE gain > 0
+QUALIFY rank <= 10
+"""

@@ -19,6 +19,7 @@ from driftwood.streaming import archive, publish, windows
 from driftwood.streaming.backlog import BacklogDrain
 from driftwood.streaming.compaction import DailyPosts, run_daily_posts
 from driftwood.streaming.ingest import PostStore, run_post_ingest
+from driftwood.streaming.trending import TrendingPosts
 
 TOPIC_TABLE = "feed_messages"
 SNAPSHOT_TABLE = "list_snapshots"
@@ -81,6 +82,13 @@ def backlog_drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain.metrics()
 
 
+def trending_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten posts that gained most score in each hour, kept live by a stream."""
+    trending = TrendingPosts(spark, os.path.join(run_folder(spark, "trending_posts"), "trending"))
+    trending.run(table_path(data_dir, TOPIC_TABLE)).awaitTermination()
+    return trending.table()
+
+
 def message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic into day-partitioned files by a stream; return the archive."""
     folder = run_folder(spark, "message_archive")

@@ -17,6 +17,7 @@ from driftwood.streaming.compaction import DailyPosts, run_daily_posts
 from driftwood.streaming.ingest import PostStore
 from driftwood.streaming.live import LiveFeed
 from driftwood.streaming.publish import SNAPSHOT_SCHEMA
+from driftwood.streaming.trending import TrendingPosts
 from driftwood.streaming.versions import VersionedTable
 
 START = dt.datetime(2026, 3, 2)
@@ -138,3 +139,19 @@ def test_live_feed_publishes_each_poll_once(spark, tmp_path):
     assert all((r.error is None) == (r.status == "published") for r in rows)
     published = spark.read.parquet(str(tmp_path / "feed" / "topic"))
     assert published.count() == sum(r.status == "published" for r in rows) and published.select("seq").distinct().count() == published.count()
+
+
+def test_trending_posts_are_the_same_in_any_batches(spark, tmp_path):
+    scores = [(1, 10, 0), (2, 5, 0), (1, 15, 0), (3, 7, 1), (1, 12, 1), (2, 9, 1), (1, 20, 1), (1, 18, 1), (2, 1, 2), (4, 3, 4), (4, 8, 4), (3, 9, 4), (4, 2, 4)]
+    rows = [message(seq, post, score, hour + seq / 100) for seq, (post, score, hour) in enumerate(scores)]
+    rows += [(99, START + dt.timedelta(hours=5), None, '{"by":"x","score":5}'), (100, START + dt.timedelta(hours=5), None, '{"by":"x","id":1,"score":null}')]
+    expected = [(0, 1, 1, 5, 15), (1, 1, 2, 4, 9), (1, 2, 1, 3, 18), (4, 1, 3, 2, 9)]
+    for name, size in (("one", len(rows)), ("many", 4)):
+        for k in range(0, len(rows), size):
+            add(spark, tmp_path / name, rows[k : k + size])
+            trending = TrendingPosts(spark, str(tmp_path / f"{name}-table"))  # a new object: as after a restart
+            trending.run(str(tmp_path / name)).awaitTermination()
+        found = trending.table().orderBy("hour", "rank").collect()
+        assert [((r.hour - START).seconds // 3600, r.rank, r.id, r.gain, r.score) for r in found] == expected
+    trending.write_batch(spark.createDataFrame(rows[12:], MESSAGE_SCHEMA), 3)  # the last micro-batch again
+    assert trending.table().count() == 4

@@ -31,7 +31,8 @@ def test_post_change_log_stream_matches_batch(spark):
 
 
 @pytest.mark.parametrize("job, sql", [
-    (streams.backlog_drain_job, feed_sql.BACKLOG_DRAIN_SQL), (streams.store_compaction_job, feed_sql.STORE_COMPACTION_SQL)])
+    (streams.backlog_drain_job, feed_sql.BACKLOG_DRAIN_SQL), (streams.store_compaction_job, feed_sql.STORE_COMPACTION_SQL),
+    (streams.trending_posts_job, feed_sql.TRENDING_POSTS_SQL)])
 def test_drained_jobs(spark, job, sql):
     path = support.data_dir("odd")
     _compare(job(spark, path), support.duck(path), sql)
