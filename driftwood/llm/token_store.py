@@ -36,32 +36,54 @@ PLANE_BITS = 8
 # The tokenizer never joins a blank to what stands before it if a letter, digit or mark
 # of these ranges follows, so a text may be cut there.
 _CUT = re.compile(r" (?=[!-~À-ɏ])")
+_UNCUT = re.compile(r" (?![!-~À-ɏ])")
 # A run of letters, then perhaps punctuation: two parts for the tokenizer.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#)]*)")
+_PLAIN = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#)]*)")
+# Two such pieces with a line end between them, which is a part of its own.
+_BROKEN = re.compile(r"([!-~À-ɏ]+)(\n[!-~À-ɏ]+)")
 
 
 class BytePairTokenizer(WordTokenizer):
-    """Maps what stands between two cuts, without the blank before it, to its token ids."""
+    """Maps a piece of text to its token ids: what stands between two blanks, with a blank before it.
+
+    A piece that begins with a line end has no blank before it.
+    """
+
+    def __init__(self, path: str, keep: int = 1_000_000):
+        super().__init__(path, keep)
+        self.octets = [k.to_bytes(4, "little") for k in range(self.tokenizer.get_vocab_size())]
+        self.blank, self.line_end = (chr(self.symbols[ord(c)]) for c in " \n")
 
     def __missing__(self, piece: str) -> bytes:
         plain = _PLAIN.fullmatch(piece)
         if plain is None:
-            found = self.whole(" " + piece)
+            broken = _BROKEN.fullmatch(piece)
+            if broken:
+                return self[broken[1]] + self[broken[2]]
+            found = self.whole(piece if piece.startswith("\n") else " " + piece)
         elif plain[2]:
             found = self[plain[1]] + self._marks(plain[2])
+        elif piece[0] == "\n":
+            found = self._word(self.line_end) + self._word(self._symbols(piece[1:]))
         else:
-            symbols = f" {piece}".encode().decode("latin-1").translate(self.symbols)
-            found = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(symbols)])
+            found = self._word(self.blank + self._symbols(piece))
         if len(self) < self.keep:
             self[piece] = found
         return found
 
+    def _symbols(self, letters: str) -> str:
+        return letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.symbols)
+
+    def _word(self, symbols: str) -> bytes:
+        octets = self.octets
+        return b"".join([octets[t.id] for t in self.model.tokenize(symbols)])
+
     def whole(self, text: str) -> bytes:
         """The ids of a text that is not cut."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *others = _CUT.split(text)
+        first, *others = _CUT.split(text) if _UNCUT.search(text) else text.split(" ")
         return self.whole(first) + b"".join(map(self.__getitem__, others))
 
 
