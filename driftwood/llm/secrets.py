@@ -73,9 +73,11 @@ def spans_in(text: str, encoding: tiktoken.Encoding) -> list[tuple[int, int, int
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known, k, reach = sorted(found), 0, 0  # reach: how far the known spans go that start before a candidate's end
     for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known) and is_random(m[0], encoding):
+        while k < len(known) and known[k][0] < m.end():
+            k, reach = k + 1, max(reach, known[k][2])
+        if reach <= m.start() and is_random(m[0], encoding):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
