@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,19 +159,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text has a language the model can tell.
+def keep_known(docs: DataFrame, model: LanguageModel, languages: frozenset[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` in one of ``languages``, by default in any that the model has learned.
 
+    What counts is the language predicted for the text. It is also filled in where the
+    column ``lang`` is null; the other columns, and labels that are there, stay as they are.
     A model that has learned no language rejects only texts that are null or have no letter.
     """
-    at, shared = docs.columns.index("text"), docs.sparkSession.sparkContext.broadcast(model)
-
-    def known(text: str | None) -> bool:
-        return shared.value.predict(text)[0] != UNKNOWN if shared.value.families else any(map(str.isalpha, text or ""))
+    names, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
+    labelled = "lang" in names and docs.schema["lang"].dataType.simpleString() == "string"
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield part.filter(pa.array(map(known, part.column(at).to_pylist()), pa.bool_()))
+                texts = part.column(names.index("text")).to_pylist()
+                if not shared.value.families:
+                    yield part.filter(pa.array([any(map(str.isalpha, t or "")) for t in texts], pa.bool_()))
+                    continue
+                found = [shared.value.predict(t)[0] for t in texts]
+                columns = part.columns
+                if labelled:
+                    columns[names.index("lang")] = pc.coalesce(part.column(names.index("lang")), pa.array(found, pa.string()))
+                stay = [x != UNKNOWN and (languages is None or x in languages) for x in found]
+                yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stay, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

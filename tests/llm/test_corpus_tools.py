@@ -133,6 +133,17 @@ def test_languages(spark, docs, empty):
     assert nothing.predict("some text") == ("und", 0.0)
 
 
+def test_documents_in_other_languages_are_dropped(spark):
+    words = {"en": "the and with that this", "de": "der und mit nicht einen"}
+    rows = [(k, " ".join(np.random.default_rng(k).permutation(words[c].split() * 4)), c) for k, c in enumerate([*words] * 10)]
+    learned = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = learned.withColumn("lang", F.when(F.col("doc_id") > 1, F.lit(None)).otherwise("xx"))
+    model = language_id.learn_languages(learned)
+    english = language_id.keep_known(docs, model, frozenset({"en"})).collect()
+    assert {r.doc_id: r.lang for r in english} == {k: "en" if k > 1 else "xx" for k, _, c in rows if c == "en"}
+    assert language_id.keep_known(docs, model).count() == len(rows)
+
+
 def test_unlabelled_documents_with_letters_are_kept(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = language_id.keep_known(unlabelled, language_id.learn_languages(unlabelled))
