@@ -18,7 +18,7 @@ from driftwood.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told: those with a letter in their text."""
+    """Keep documents whose language can be told, and name it where ``lang`` is null."""
     model = language_id.learn_languages(docs)
     return language_id.keep_known(docs, model)
 

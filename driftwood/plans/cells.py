@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftwood.operators import cells as cell_ops
 from driftwood.operators import posts
 from driftwood.plans import feed
-from driftwood.session import run_folder
+from driftwood.session import ensure_checkpoint_dir, run_folder
 from driftwood.sources.tables import read_table
 
 CELL_TABLE = "stored_cells"
@@ -22,8 +22,11 @@ def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current posts and the current average of the feed as keyed byte cells."""
-    state = feed.current_posts(spark, data_dir)
-    return cell_ops.export_cells(state, posts.current_avg_score(feed.totals(spark, data_dir)))
+    ensure_checkpoint_dir(spark)
+    # Both halves read the few decoded columns as written, so the topic is decoded once.
+    decoded = feed.decoded(spark, data_dir).select("seq", "batch_id", "status", "id", "author", "score").checkpoint()
+    averages = posts.current_avg_score(posts.batch_score_totals(decoded))
+    return cell_ops.export_cells(posts.latest_posts(decoded), averages)
 
 
 def cell_decode(spark: SparkSession, data_dir: str) -> DataFrame:
