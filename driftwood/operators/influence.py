@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftwood.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-TOLERANCE = 1e-6
+TOLERANCE = 5e-5
 # Steps between two looks at how much has changed; each look is written to the checkpoint folder.
 STEPS = 4
 
@@ -27,7 +27,8 @@ def author_influence(items: DataFrame, damping: float = DAMPING, tolerance: floa
     replies; what is left, and all of it from authors who reply to nobody, goes to all
     authors alike. What all get alike only sets the scale, so one unit each is put in
     instead, and the sums are scaled at the end. The sums are refined until no author's
-    changes by more than ``tolerance`` of itself.
+    changes by more than ``tolerance`` of itself in a few steps; about as much is then
+    still missing.
     """
     ensure_checkpoint_dir(items.sparkSession)
     items = items.select("id", "type", "parent", "author").checkpoint()  # read three times
