@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-import support
 from pyspark.errors import StreamingQueryException
 
 from driftwood.sources.topic import MESSAGE_SCHEMA, publish
