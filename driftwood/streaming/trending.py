@@ -73,7 +73,8 @@ class TrendingPosts:
             lists = hours.select("hour").distinct().join(tops, "hour", "left")
             if shown is not None:
                 lists = lists.unionByName(shown.where(F.col("hour") < F.lit(open_hour)))
-            self.lists.write(lists.coalesce(1), epoch)
+            # Rebalanced, not coalesced: one file while the lists are small, yet made by many tasks.
+            self.lists.write(lists.hint("rebalance"), epoch)
             newest = rows.agg(F.max("hour")).first()[0]
             closed = rows.where(F.col("hour") < F.lit(newest)).groupBy("id") \
                 .agg(F.max_by(F.struct("hour", "first", "last"), "hour").alias("row")).select("id", "row.*")

@@ -154,3 +154,20 @@ def test_trending_posts_are_the_same_in_any_batches(spark, tmp_path):
         assert [((r.hour - START).seconds // 3600, r.rank, r.id, r.gain, r.score) for r in found] == expected
     trending.write_batch(spark.createDataFrame(rows[12:], MESSAGE_SCHEMA), 3)  # the last micro-batch again
     assert trending.table().count() == 4
+
+
+def test_trending_lists_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
+    trending, plans = TrendingPosts(spark, str(tmp_path)), []
+    write = trending.lists.write
+
+    def planned(lists, version):
+        plans.append(lists._jdf.queryExecution().optimizedPlan().toString())
+        write(lists, version)
+
+    monkeypatch.setattr(trending.lists, "write", planned)
+    rows = [message(seq, seq % 5, seq, seq // 10) for seq in range(1, 100)]
+    trending.write_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), 0)
+    # "Repartition 1, false" draws all steps back to the last shuffle into one task.
+    assert len(plans) == 1 and "Repartition 1, false" not in plans[0]
+    assert parquet_files(tmp_path / "lists") == 1
+    assert trending.table().select("hour").distinct().count() == 10
