@@ -68,6 +68,11 @@ def storable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") == docs.OK)
 
 
+def is_reject() -> Column:
+    """Whether a decoded message cannot be stored: a malformed payload or a post without an author."""
+    return F.col("status").isin(docs.MALFORMED, docs.NO_AUTHOR)
+
+
 def latest_posts(decoded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Current state per post id: the ok message with the greatest seq wins.
 
@@ -126,7 +131,7 @@ def batch_status_counts(decoded: DataFrame) -> DataFrame:
 
 def post_rejects(decoded_with_value: DataFrame) -> DataFrame:
     """Messages that cannot be stored: malformed payloads and posts without an author."""
-    bad = decoded_with_value.where(F.col("status").isin(docs.MALFORMED, docs.NO_AUTHOR))
+    bad = decoded_with_value.where(is_reject())
     return bad.select("seq", "ts", "status", "value")
 
 
@@ -254,7 +259,7 @@ def duplicate_payloads(messages: DataFrame) -> DataFrame:
 
 def reject_summary_daily(decoded: DataFrame) -> DataFrame:
     """Per UTC day of arrival and reject status: messages and distinct decoded post ids."""
-    bad = decoded.where(F.col("status").isin(docs.MALFORMED, docs.NO_AUTHOR))
+    bad = decoded.where(is_reject())
     return bad.groupBy(utc_day(F.col("ts")).alias("day"), "status").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("id").alias("posts"),

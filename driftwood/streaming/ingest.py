@@ -1,8 +1,8 @@
 """The post ingest stream: decode the topic, upsert posts, store batch averages, quarantine rejects.
 
-Each micro-batch is decoded once, cached, and written to three tables (four with
-change tracking), every one partitioned by the stream's epoch (its micro-batch
-number):
+Each micro-batch is decoded once, cached with only what the tables hold, and written to
+three tables (four with change tracking), every one partitioned by the stream's epoch
+(its micro-batch number):
 
 ``posts``    latest ok message per post id within the epoch (id, author, score, seq)
 ``metrics``  score total and count per 2-second batch id seen in the epoch
@@ -62,6 +62,18 @@ def _run_together(*steps) -> None:
         raise errors[0]
 
 
+def decoded_for_store(batch: DataFrame) -> DataFrame:
+    """The decoded columns that the store's tables are made from, with the payload text of rejects only.
+
+    These rows are cached and read once for every table; payloads are most of a topic's bytes.
+    """
+    decoded = post_ops.decode_messages(batch, keep=("value",))
+    return decoded.select(
+        "seq", "ts", "batch_id", "status", "id", "author", "score",
+        F.when(post_ops.is_reject(), F.col("value")).alias("value"),
+    )
+
+
 @dataclass
 class PostStore:
     """The stream job's output tables, created in ``database`` with files under ``root``."""
@@ -107,7 +119,7 @@ class PostStore:
 
     def write_batch(self, batch: DataFrame, epoch: int) -> None:
         """Apply one micro-batch to every table; safe to repeat for the same epoch."""
-        decoded = post_ops.decode_messages(batch, keep=("value",)).persist()
+        decoded = decoded_for_store(batch).persist()
         try:
             # Change tracking reads earlier epochs' posts, so it runs before this
             # epoch's delta is written (a replay then sees the same history).

@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from driftwood.sources.topic import MESSAGE_SCHEMA, publish
 from driftwood.streaming.archive import archive_topic
@@ -171,3 +172,25 @@ def test_trending_lists_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
     assert len(plans) == 1 and "Repartition 1, false" not in plans[0]
     assert parquet_files(tmp_path / "lists") == 1
     assert trending.table().select("hour").distinct().count() == 10
+
+
+@pytest.mark.parametrize("owner, step", [(PostStore, "_changes")])
+def test_store_caches_no_text_of_stored_messages(spark, tmp_path, monkeypatch, owner, step):
+    made, seen = getattr(owner, step), []
+
+    def watched(*args):
+        seen.extend(a for a in args if isinstance(a, DataFrame))
+        return made(*args)
+
+    monkeypatch.setattr(owner, step, watched)
+    store = PostStore(spark, str(tmp_path), "driftwood_cached", f"cached_{step}", track_changes=True)
+    store.create()
+    rows = [message(0, 1, 5), message(1, None, 0), message(2, 1, 7), message(3, 2, 9, author=None), message(4, 1, 7)]
+    store.write_batch(spark.createDataFrame(rows, MESSAGE_SCHEMA), 0)
+    cached = seen[0]
+    assert not {"kids", "title", "url"} & set(cached.columns)
+    assert {r.seq: r.value for r in cached.collect()} == {0: None, 1: rows[1][3], 2: None, 3: rows[3][3], 4: None}
+    assert {(r.seq, r.value) for r in store.rejects().collect()} == {(1, rows[1][3]), (3, rows[3][3])}
+    assert [(r.id, r.author, r.score) for r in store.posts().collect()] == [(1, "ann", 7)]
+    assert {(r.seq, r.score, r.prev_score) for r in store.changes().collect()} == {(0, 5, None), (2, 7, 5)}
+    assert {(r.total, r["count"]) for r in store.metrics().collect()} == {(28.0, 4)}
