@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from driftwood.operators import posts as post_ops
 from driftwood.sources.topic import MESSAGE_SCHEMA, publish
 from driftwood.streaming.archive import archive_topic
 from driftwood.streaming.backlog import BacklogDrain
@@ -174,7 +175,7 @@ def test_trending_lists_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
     assert trending.table().select("hour").distinct().count() == 10
 
 
-@pytest.mark.parametrize("owner, step", [(PostStore, "_changes")])
+@pytest.mark.parametrize("owner, step", [(PostStore, "_changes"), (post_ops, "latest_posts")])
 def test_store_caches_no_text_of_stored_messages(spark, tmp_path, monkeypatch, owner, step):
     made, seen = getattr(owner, step), []
 
