@@ -175,7 +175,7 @@ def test_trending_lists_are_made_by_many_tasks(spark, tmp_path, monkeypatch):
     assert trending.table().select("hour").distinct().count() == 10
 
 
-@pytest.mark.parametrize("owner, step", [(PostStore, "_changes"), (post_ops, "latest_posts")])
+@pytest.mark.parametrize("owner, step", [(PostStore, "_changes"), (post_ops, "latest_posts"), (post_ops, "batch_score_totals")])
 def test_store_caches_no_text_of_stored_messages(spark, tmp_path, monkeypatch, owner, step):
     made, seen = getattr(owner, step), []
 
