backlog_drain_job: decode each range once and plan the ranges in one pass

Symptom: Every message of the backlog was read and decoded again for the metrics, after the store had already decoded it, and planning went over the whole topic twice.
Evidence: Over 205,000 messages in 21 ranges, 2,886,028 rows were read and 584 CPU seconds a GB used; each range had a second scan and decode after the store's writes.
Fix: The store hands its cached decoded messages to the metrics. Ranges are found from the least and greatest offset of each span, which one pass over the offsets gives.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 529 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 3.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1762 -> 1227 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 30.31 -> 14.79 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 739 -> 501 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 3.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -11,11 +11,11 @@ the range it was at, and more ranges can be added when more messages have come.
 from __future__ import annotations
 
 import os
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from driftwood.operators.posts import decode_messages
 from driftwood.session import path_exists
 from driftwood.streaming.ingest import PostStore
 
@@ -37,29 +37,39 @@ class BacklogDrain:
         origin, after = None, None
         if path_exists(self.spark, self.ranges):
             logged = self.spark.read.schema(RANGES_DDL).parquet(self.ranges)
-            origin = logged.select(F.col("first") - F.col("batch") * self.span).first()
-            after = logged.agg(F.max("upto")).first()[0]
-        oldest, newest = offsets.agg(F.min("seq"), F.max("seq")).first()
-        if oldest is None:
-            return
-        start = oldest if origin is None else origin[0]
+            origin, after = logged.agg(F.min(F.col("first") - F.col("batch") * self.span), F.max("upto")).first()
         new = offsets if after is None else offsets.where(F.col("seq") >= after)
-        batch = F.floor((F.col("seq") - start) / self.span)
-        first = F.lit(start) + F.col("batch") * self.span
-        ranges = new.select(batch.alias("batch")).distinct().select("batch", first.alias("first"), (first + self.span).alias("upto"), F.lit(newest).alias("newest"))
-        # One file for each range, in order: the stream takes one at a time, the oldest first.
-        ranges.repartition(1).sortWithinPartitions("batch").write.mode("append").option("maxRecordsPerFile", 1).parquet(self.ranges)
+        # Ranges start at the oldest message, which is not known before the topic is read. Spans counted
+        # from 0 are: each overlaps two ranges at most, and its least and greatest seq tell which of them
+        # have messages. So one pass over the topic is enough, and what it leaves is one row for each span.
+        span = F.col("seq") - F.pmod("seq", F.lit(self.span))
+        spans = new.groupBy(span.alias("span")).agg(F.min("seq").alias("oldest"), F.max("seq").alias("newest")).persist()
+        try:
+            oldest, newest = spans.agg(F.min("oldest"), F.max("newest")).first()
+            if oldest is None:
+                return
+            start = oldest if origin is None else origin
+            ends = spans.select(F.explode(F.array("oldest", "newest")).alias("seq"))
+            batch = F.floor((F.col("seq") - start) / self.span)
+            first = F.lit(start) + F.col("batch") * self.span
+            ranges = ends.select(batch.alias("batch")).distinct().select("batch", first.alias("first"), (first + self.span).alias("upto"), F.lit(newest).alias("newest"))
+            # One file for each range, in order: the stream takes one at a time, the oldest first.
+            ranges.repartition(1).sortWithinPartitions("batch").write.mode("append").option("maxRecordsPerFile", 1).parquet(self.ranges)
+        finally:
+            spans.unpersist()
 
     def drain_batch(self, logged: DataFrame, epoch: int) -> None:
         """Take in the messages of one logged range; safe to repeat for the same epoch."""
         for found in logged.collect():  # one row
             messages = self.spark.read.parquet(self.topic_path).where((F.col("seq") >= found.first) & (F.col("seq") < found.upto))
-            self.store.write_batch(messages, epoch)
-            decoded = decode_messages(messages)
-            score = F.when(F.col("status").isin("ok", "no_author"), F.col("score").cast("double"))
-            row = decoded.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("messages"), F.avg(score).alias("avg_score"))
-            row.select(F.lit(found.batch).alias("batch"), "*", (F.lit(found.newest) - F.col("last_seq")).alias("lag")) \
-                .write.mode("overwrite").parquet(os.path.join(self.drained, f"range={found.batch}"))
+            self.store.write_batch(messages, epoch, summarise=partial(self._write_metrics, found))
+
+    def _write_metrics(self, found: Row, decoded: DataFrame) -> None:
+        """Write the metrics row of the range ``found`` from its decoded messages."""
+        score = F.when(F.col("status").isin("ok", "no_author"), F.col("score").cast("double"))
+        row = decoded.agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("messages"), F.avg(score).alias("avg_score"))
+        row.select(F.lit(found.batch).alias("batch"), "*", (F.lit(found.newest) - F.col("last_seq")).alias("lag")) \
+            .write.mode("overwrite").parquet(os.path.join(self.drained, f"range={found.batch}"))
 
     def run(self, batch_hook=None) -> None:
         """Drain every logged range and wait for the end; ``batch_hook`` is called with each epoch after its writes."""

@@ -21,6 +21,7 @@ batch id the sums over epochs (a 2-second batch can straddle two epochs).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import InheritableThread
@@ -117,8 +118,12 @@ class PostStore:
         )
         df.sparkSession.catalog.dropTempView(view)
 
-    def write_batch(self, batch: DataFrame, epoch: int) -> None:
-        """Apply one micro-batch to every table; safe to repeat for the same epoch."""
+    def write_batch(self, batch: DataFrame, epoch: int, summarise: Callable[[DataFrame], None] | None = None) -> None:
+        """Apply one micro-batch to every table; safe to repeat for the same epoch.
+
+        ``summarise`` is called with the decoded messages once the tables are written. They are
+        still cached then, so figures about a micro-batch need no second decoding.
+        """
         decoded = decoded_for_store(batch).persist()
         try:
             # Change tracking reads earlier epochs' posts, so it runs before this
@@ -135,6 +140,8 @@ class PostStore:
             if self.snapshot_every and (epoch + 1) % self.snapshot_every == 0:
                 snapshot = self._resolved(epoch, below=epoch)
                 snapshot.write.mode("overwrite").parquet(self._snapshot_path(epoch))
+            if summarise is not None:
+                summarise(decoded)
         finally:
             decoded.unpersist()
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from driftwood.functions import documents
 from driftwood.operators import posts as post_ops
 from driftwood.sources.topic import MESSAGE_SCHEMA, publish
 from driftwood.streaming.archive import archive_topic
@@ -116,6 +117,38 @@ def test_backlog_in_ranges(spark, tmp_path):
     assert {(r.id, r.score) for r in drain.store.posts().collect()} == {(1, 40), (2, 41), (4, 7), (9, 5)}
 
 
+def test_backlog_ranges_are_those_with_messages(spark, tmp_path):
+    # Gaps, a repeated offset, offsets below 0 and a second plan that starts inside a span counted from 0.
+    parts, expected = [(-13, -4, -3, 6, 6, 7, 40, 57), (8, 66, 67, 68, 90)], set()
+    drain = BacklogDrain(spark, None, str(tmp_path / "topic"), str(tmp_path / "drain"), span=10)
+    for part in parts:
+        add(spark, tmp_path / "topic", [message(s, 1, s) for s in part])
+        after = max((upto for _, _, upto, _ in expected), default=min(part))
+        numbers = {(s + 13) // 10 for s in part if s >= after}
+        expected |= {(n, 10 * n - 13, 10 * n - 3, max(part)) for n in numbers}
+        for _ in range(2):  # planned again, nothing is added
+            drain.plan()
+            assert sorted(tuple(r) for r in spark.read.parquet(drain.ranges).collect()) == sorted(expected)
+
+
+def test_backlog_decodes_each_range_once(spark, tmp_path, monkeypatch):
+    decode, calls = documents.decode_post_columns, []
+
+    def counted(*args):
+        calls.append(args)
+        return decode(*args)
+
+    monkeypatch.setattr(documents, "decode_post_columns", counted)
+    rows = [message(0, 1, 5), message(1, None, 0), (2, START, None, None), message(3, 2, 9, author=None), message(12, None, 0), message(25, 1, 7), message(25, 1, 7)]
+    add(spark, tmp_path / "topic", rows)
+    store = PostStore(spark, str(tmp_path / "tables"), "driftwood_backlog_test", "decoded_once")
+    drain = BacklogDrain(spark, store, str(tmp_path / "topic"), str(tmp_path / "drain"), span=10)
+    drain.plan()
+    drain.run()
+    assert [tuple(r) for r in drain.metrics().orderBy("batch").collect()] == [(0, 0, 3, 4, 7.0, 22), (1, 12, 12, 1, None, 13), (2, 25, 25, 2, 7.0, 0)]
+    assert len(calls) == 3
+
+
 def test_live_feed_publishes_each_poll_once(spark, tmp_path):
     for item, body in {1: '{\r\n"id" : 1}', 2: "null"}.items():
         (tmp_path / f"{item}.json").write_text(body, newline="")
