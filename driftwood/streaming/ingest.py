@@ -126,16 +126,18 @@ class PostStore:
         """
         decoded = decoded_for_store(batch).persist()
         try:
+            # Jobs that start together on an empty cache each decode the batch for themselves. The
+            # rejects, which need no shuffle, are written first, and that fills the cache for the rest.
+            self._overwrite(post_ops.post_rejects(decoded), "rejects", epoch)
             # Change tracking reads earlier epochs' posts, so it runs before this
             # epoch's delta is written (a replay then sees the same history).
             if self.track_changes:
                 self._overwrite(self._changes(decoded, epoch), "changes", epoch)
-            # The three outputs are independent jobs over the cached batch; running
-            # them side by side keeps a small batch well inside its trigger interval.
+            # These outputs are independent jobs over the cached batch; running them
+            # side by side keeps a small batch well inside its trigger interval.
             _run_together(
                 lambda: self._overwrite(post_ops.latest_posts(decoded), "posts", epoch),
                 lambda: self._overwrite(post_ops.batch_score_totals(decoded), "metrics", epoch),
-                lambda: self._overwrite(post_ops.post_rejects(decoded), "rejects", epoch),
             )
             if self.snapshot_every and (epoch + 1) % self.snapshot_every == 0:
                 snapshot = self._resolved(epoch, below=epoch)

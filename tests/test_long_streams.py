@@ -228,3 +228,21 @@ def test_store_caches_no_text_of_stored_messages(spark, tmp_path, monkeypatch, o
     assert [(r.id, r.author, r.score) for r in store.posts().collect()] == [(1, "ann", 7)]
     assert {(r.seq, r.score, r.prev_score) for r in store.changes().collect()} == {(0, 5, None), (2, 7, 5)}
     assert {(r.total, r["count"]) for r in store.metrics().collect()} == {(28.0, 4)}
+
+
+def test_store_fills_its_cache_before_jobs_share_it(spark, tmp_path, monkeypatch):
+    write, cached, context = PostStore._overwrite, {}, spark.sparkContext._jsc.sc()
+    others = {info.id() for info in context.getRDDStorageInfo()}
+
+    def watched(store, df, kind, epoch):
+        cached[kind] = sum(info.numCachedPartitions() for info in context.getRDDStorageInfo() if info.id() not in others)
+        write(store, df, kind, epoch)
+
+    monkeypatch.setattr(PostStore, "_overwrite", watched)
+    store = PostStore(spark, str(tmp_path), "driftwood_cached", "cached_once", track_changes=True)
+    store.create()
+    batch = spark.createDataFrame([message(k, k % 3, k) for k in range(30)], MESSAGE_SCHEMA).repartition(3)
+    store.write_batch(batch, 0)
+    assert cached.pop("rejects") == 0
+    assert set(cached) == {"changes", "posts", "metrics"} and min(cached.values()) >= 1
+    assert len(set(cached.values())) == 1  # all of it, so no later job decodes messages
